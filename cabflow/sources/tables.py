@@ -12,19 +12,33 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it arrives in fewer splits than cores.
+
+    Raw text tables are parsed with CPU-heavy expressions (regular expressions,
+    JSON).  A small table stored as one row group is read by a single task; a
+    round-robin repartition lets all cores share the parsing.  Large inputs
+    already have more splits than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def trip_history(spark: SparkSession, folder: str) -> DataFrame:
     """Raw historical trip rows: 18 nullable text columns."""
-    return read_table(spark, folder, "trip_history")
+    return spread(read_table(spark, folder, "trip_history"))
 
 
 def history_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of trip CSV files: file_name, line_no, line."""
-    return read_table(spark, folder, "history_lines")
+    return spread(read_table(spark, folder, "history_lines"))
 
 
 def topic_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Trip event envelopes: topic, partition, offset, log_time, value."""
-    return read_table(spark, folder, "topic_messages")
+    return spread(read_table(spark, folder, "topic_messages"))
 
 
 def trip_documents(spark: SparkSession, folder: str) -> DataFrame:
