@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cabflow.functions.geo import haversine_m
 from cabflow.operators import explore
+from cabflow.operators.csv_lines import classify_lines
 from cabflow.operators.trips import (clean_trips, cleaning_funnel, repeated_rows,
                                      type_trips)
 from cabflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from cabflow.session import job_dir
-from cabflow.sources.tables import trip_history
+from cabflow.sources.tables import history_lines, trip_history
 
 
 def typed_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,3 +139,36 @@ def r2_hour_baseline(spark: SparkSession, folder: str) -> DataFrame:
     sst = F.sum(F.pow(F.col("time_delta") - F.col("overall_mean"), 2))
     return scored.agg(F.count(F.lit(1)).alias("trips"),
                       F.when(sst > 0, 1 - sse / sst).alias("r2"))
+
+
+def history_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Lenient scan of raw trip CSV lines with the explicit trip schema.
+
+    Good lines are published as a typed table, quarantined lines (with reason and
+    raw text) as a separate table; both come from one pass over the lines.
+    Returns every classified line: file_name, line_no, status, reason and the
+    typed columns.
+    """
+    out = job_dir(spark, "history_csv_ingest", folder)
+    classified = classify_lines(history_lines(spark, folder)).persist()
+    try:
+        (classified.where(F.col("status") == "ok").drop("status", "reason", "line")
+         .write.mode("overwrite").parquet(f"{out}/typed"))
+        (classified.where(F.col("status") == "quarantined")
+         .select("file_name", "line_no", "reason", "line")
+         .write.mode("overwrite").parquet(f"{out}/quarantine"))
+    finally:
+        classified.unpersist()
+    typed = spark.read.parquet(f"{out}/typed").select("file_name", "line_no", F.lit("ok").alias("status"),
+                         F.lit(None).cast("string").alias("reason"), *TRIP_COLUMNS)
+    bad = spark.read.parquet(f"{out}/quarantine").select(
+        "file_name", "line_no", F.lit("quarantined").alias("status"), "reason",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields])
+    return typed.unionByName(bad)
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV lines the lenient trip scan rejects, with file, line number and reason."""
+    classified = classify_lines(history_lines(spark, folder))
+    return (classified.where(F.col("status") == "quarantined")
+            .select("file_name", "line_no", "reason", "line"))
