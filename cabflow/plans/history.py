@@ -15,7 +15,7 @@ from cabflow.operators.csv_lines import classify_lines
 from cabflow.operators.trips import (clean_trips, cleaning_funnel, repeated_rows,
                                      type_trips)
 from cabflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
-from cabflow.session import job_dir
+from cabflow.session import run_dir
 from cabflow.sources.tables import history_lines, trip_history
 
 
@@ -30,8 +30,8 @@ def typed_history_scan(spark: SparkSession, folder: str) -> DataFrame:
     Returns the published table.  Downstream consumers can read it with
     predicate pushdown on typed columns, which the raw text does not allow.
     """
-    out = f"{job_dir(spark, 'typed_history', folder)}/trips"
-    typed_trips(spark, folder).write.mode("overwrite").parquet(out)
+    out = f"{run_dir(spark, 'typed_history', folder)}/trips"
+    typed_trips(spark, folder).write.parquet(out)
     return spark.read.schema(TRIP_SCHEMA).parquet(out)
 
 
@@ -149,14 +149,14 @@ def history_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     Returns every classified line: file_name, line_no, status, reason and the
     typed columns.
     """
-    out = job_dir(spark, "history_csv_ingest", folder)
+    out = run_dir(spark, "history_csv_ingest", folder)
     classified = classify_lines(history_lines(spark, folder)).persist()
     try:
         (classified.where(F.col("status") == "ok").drop("status", "reason", "line")
-         .write.mode("overwrite").parquet(f"{out}/typed"))
+         .write.parquet(f"{out}/typed"))
         (classified.where(F.col("status") == "quarantined")
          .select("file_name", "line_no", "reason", "line")
-         .write.mode("overwrite").parquet(f"{out}/quarantine"))
+         .write.parquet(f"{out}/quarantine"))
     finally:
         classified.unpersist()
     typed = spark.read.parquet(f"{out}/typed").select("file_name", "line_no", F.lit("ok").alias("status"),

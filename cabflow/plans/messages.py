@@ -8,7 +8,7 @@ from cabflow.functions.text import format_event_time
 from cabflow.operators import messages as M
 from cabflow.plans.history import typed_trips
 from cabflow.plans.serving import hour_start
-from cabflow.session import job_dir
+from cabflow.session import run_dir
 from cabflow.sources import topics
 from cabflow.sources.tables import topic_messages
 
@@ -107,6 +107,6 @@ def replay_history_to_topics(spark: SparkSession, folder: str, clock: str | None
     """
     clock_col = F.lit(clock).cast("timestamp_ntz") if clock else None
     events = replay_events(typed_trips(spark, folder), clock_col)
-    out = f"{job_dir(spark, 'replay_history', folder)}/topics"
+    out = f"{run_dir(spark, 'replay_history', folder)}/topics"
     topics.write_messages(events, out)
     return topics.read_messages(spark, out)

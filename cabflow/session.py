@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +71,28 @@ def job_dir(spark: SparkSession, job: str, folder: str) -> str:
     return f"{work_root(spark)}/cabflow/{job}/{source_key(folder)}"
 
 
+def run_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """A new output folder for one run of a job; earlier runs are left untouched.
+
+    Names sort by start time, so the newest run of a job is the last in order.
+    """
+    stamp = time.strftime("%Y%m%d%H%M%S", time.gmtime())
+    return f"{job_dir(spark, job, folder)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, job: str, folder: str) -> str | None:
+    """The newest run folder of a job for an input folder, or None."""
+    base = job_dir(spark, job, folder)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                   if st.getPath().getName().startswith("run-"))
+    return f"{base}/{names[-1]}" if names else None
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"

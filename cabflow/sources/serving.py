@@ -35,9 +35,22 @@ def create_if_absent(spark: SparkSession, table_dir: str, table: str,
     conform(seed, table).write.mode("ignore").parquet(f"{table_dir}/batch=-1")
 
 
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path`` unless a complete write is already there.
+
+    Stream batches are deterministic under replay, so a batch that committed
+    before a restart is skipped.  Only an incomplete leftover of an earlier
+    attempt of the same batch (no ``_SUCCESS`` marker) is replaced.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").format(fmt).save(path)
+
+
 def write_batch(docs: DataFrame, table_dir: str, table: str, batch_id: int) -> None:
-    """Write (or rewrite) one batch of documents of a serving table."""
-    conform(docs, table).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+    """Write one batch of documents of a serving table (idempotent per batch id)."""
+    write_once(conform(docs, table), f"{table_dir}/batch={batch_id}")
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:

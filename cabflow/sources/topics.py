@@ -15,7 +15,7 @@ from cabflow.schemas import ENVELOPE_SCHEMA
 
 
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
-                   options: dict[str, str] | None = None, mode: str = "overwrite") -> None:
+                   options: dict[str, str] | None = None, mode: str = "errorifexists") -> None:
     """Publish (topic, value) messages: one message per row."""
     out = messages.select("topic", "value")
     if fmt == "kafka":
