@@ -110,3 +110,42 @@ STREAM_CLEAN_TOPICS_SQL = _DECODED_SQL + """
 SELECT target_topic, "partition", "offset", timestamp, trip_distance, pickup_longitude,
        pickup_latitude, dropoff_longitude, dropoff_latitude
 FROM classified WHERE reason IS NULL"""
+
+STREAM_ACTIVITY_WINDOWS_SQL = _DECODED_SQL + """
+SELECT target_topic, time_bucket(INTERVAL 10 MINUTE, timestamp) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, timestamp) + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS events, count(trip_distance) AS distance_count, sum(trip_distance) AS distance_sum
+FROM classified WHERE reason IS NULL GROUP BY 1, 2, 3"""
+
+STREAM_PICKUP_DENSITY_SQL = _DECODED_SQL + """
+SELECT target_topic, CAST(floor(round(pickup_latitude * 1000000) / 10000) AS INTEGER) AS cell_y,
+       CAST(floor(round(pickup_longitude * 1000000) / 10000) AS INTEGER) AS cell_x,
+       count(*) AS events, avg(trip_distance) AS mean_distance
+FROM classified WHERE reason IS NULL GROUP BY 1, 2, 3"""
+
+STREAM_DISTANCE_HISTOGRAM_SQL = _DECODED_SQL + """
+SELECT target_topic, CAST(floor(trip_distance) AS BIGINT) AS bucket, count(*) AS events
+FROM classified WHERE reason IS NULL GROUP BY 1, 2"""
+
+STREAM_RADIUS_WATCH_SQL = _DECODED_SQL + """, d AS (
+  SELECT "partition", "offset", timestamp, 2 * 6371008.8 * asin(least(1.0, sqrt(
+      pow(sin(radians(pickup_latitude - 40.74861) / 2), 2)
+      + cos(radians(40.74861)) * cos(radians(pickup_latitude))
+        * pow(sin(radians(pickup_longitude - (-73.98441)) / 2), 2)))) AS distance_m
+  FROM classified WHERE reason IS NULL AND target_topic = 'stream_cars'
+)
+SELECT * FROM d WHERE distance_m <= 16093.44"""
+
+STREAM_INDEX_DOCUMENTS_SQL = _DECODED_SQL + """, new_docs AS (
+  SELECT target_topic AS topic, target_topic || ':' || "partition" || ':' || "offset" AS doc_id,
+         epoch_ms(log_time) AS version, left(target_topic, length(target_topic) - 1) AS doc_type,
+         {'lat': pickup_latitude, 'lon': pickup_longitude} AS pick_location,
+         CASE WHEN dropoff_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL
+              THEN {'lat': dropoff_latitude, 'lon': dropoff_longitude} END AS drop_location,
+         trip_distance, timestamp, CAST(NULL AS INTEGER) AS seat_available, CAST(NULL AS VARCHAR) AS user_name
+  FROM classified WHERE reason IS NULL
+), all_docs AS (
+  SELECT * FROM trip_documents WHERE topic IN ('stream_cars', 'stream_users')
+  UNION ALL SELECT * FROM new_docs
+)
+SELECT * FROM all_docs QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY version DESC) = 1"""
