@@ -20,7 +20,7 @@ DOCUMENT_REVISIONS_SQL = """
 WITH v AS (SELECT DISTINCT doc_id, version, trip_distance FROM trip_documents),
 agg AS (
   SELECT doc_id, count(*) AS versions, min(version) AS first_version, max(version) AS last_version,
-         arg_min(trip_distance, version) AS first_distance, arg_max(trip_distance, version) AS last_distance
+         arg_min({'d': trip_distance}, version).d AS first_distance, arg_max({'d': trip_distance}, version).d AS last_distance
   FROM v GROUP BY doc_id HAVING count(*) >= 2
 )
 SELECT *, first_distance IS DISTINCT FROM last_distance AS changed FROM agg
