@@ -1,8 +1,8 @@
 """Strict parsing of text fields into typed values.
 
-Every parser is an ordinary Column expression (regular-expression guard plus
-a ``try_`` conversion), so typing stays inside whole-stage code generation and
-never raises on dirty input: anything unparseable becomes null.
+Every parser is an ordinary Column expression (a cheap character or layout
+guard plus a ``try_`` conversion), so typing stays inside whole-stage code
+generation and never raises on dirty input: anything unparseable becomes null.
 """
 
 from __future__ import annotations
@@ -11,55 +11,67 @@ from pyspark.sql import Column, functions as F
 
 from cabflow.schemas import MONEY_TYPE
 
-#: A decimal number: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-#: An integer: optional sign and digits.
-INTEGER_PATTERN = r"[+-]?[0-9]+"
-#: A trip time, yyyy-MM-dd HH:mm:ss.
-TRIP_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]"
-#: A producer clock reading, yyyy-MM-dd HH:mm:ss.SSS.
-EVENT_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}"
+#: White space removed around every field.
+WHITE_SPACE = " \t\n\r\f\u000b"
+#: Characters a decimal number may hold: sign, digits, point and exponent.
+DECIMAL_CHARS = "0123456789+-.eE"
+#: Characters an integer may hold.
+INTEGER_CHARS = "0123456789+-"
+#: Layouts of times, with every digit written as 0.
+TRIP_TIME_LAYOUT = "0000-00-00 00:00:00"
+EVENT_TIME_LAYOUT = "0000-00-00 00:00:00.000"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _whole(c: Column | str, pattern: str) -> Column:
-    """The text when, trimmed of white space, it matches ``pattern`` in full; else ''.
+def _only(c: Column, chars: str) -> Column:
+    """True when the text holds nothing but ``chars`` and white space.
 
-    Each parser reads its input exactly once, so expressions stay small even
-    when a filter on a parsed column is pushed below the projection that
-    parses it.
+    A character-set check is far cheaper than a regular expression; the strict
+    ``try_cast`` that follows rejects every remaining malformed arrangement
+    (``1e``, ``--1``, ``1.2.3``) as null.  Together they accept exactly an
+    optional sign, digits with an optional fraction and an optional exponent,
+    and never NaN, Infinity or type suffixes.
     """
-    return F.regexp_extract(_col(c), rf"^\s*({pattern})\s*$", 1)
+    return F.translate(c, chars + WHITE_SPACE, "") == ""
+
+
+def _layout(t: Column, layout: str) -> Column:
+    """True when the trimmed text has exactly ``layout`` with digits in the 0 places."""
+    return F.translate(t, "0123456789", "0000000000") == layout
 
 
 def trimmed(c: Column | str) -> Column:
     """Text with surrounding white space removed; an empty text becomes null."""
-    t = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t != "", t)
 
 
 def parse_double(c: Column | str) -> Column:
     """Decimal text to the nearest double; NaN, None, NULL and other text give null."""
-    return _whole(c, DECIMAL_PATTERN).try_cast("double")
+    c = _col(c)
+    return F.when(_only(c, DECIMAL_CHARS), c.try_cast("double"))
 
 
 def parse_int(c: Column | str) -> Column:
     """Integer text to int; fractions, overflow and other text give null."""
-    return _whole(c, INTEGER_PATTERN).try_cast("int")
+    c = _col(c)
+    return F.when(_only(c, INTEGER_CHARS), c.try_cast("int"))
 
 
 def parse_integral(c: Column | str) -> Column:
     """Decimal text naming a whole number (such as ``2`` or ``2.0``) to int."""
-    d = _whole(c, DECIMAL_PATTERN).try_cast("decimal(38,10)")
+    c = _col(c)
+    d = F.when(_only(c, DECIMAL_CHARS), c.try_cast("decimal(38,10)"))
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:
     """Decimal text rounded half-up to cents, as decimal(10,2); overflow gives null."""
-    return _whole(c, DECIMAL_PATTERN).try_cast(MONEY_TYPE)
+    c = _col(c)
+    return F.when(_only(c, DECIMAL_CHARS), c.try_cast(MONEY_TYPE))
 
 
 def parse_trip_time(c: Column | str) -> Column:
@@ -68,12 +80,14 @@ def parse_trip_time(c: Column | str) -> Column:
     Other layouts, hour 24 and impossible dates give null.  Times skipped by a
     daylight-saving change are valid, since no zone is involved.
     """
-    return _whole(c, TRIP_TIME_PATTERN).try_cast("timestamp_ntz")
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
+    return F.when(_layout(t, TRIP_TIME_LAYOUT), t.try_cast("timestamp_ntz"))
 
 
 def parse_event_time(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` as timestamp_ntz with milliseconds, else null."""
-    return _whole(c, EVENT_TIME_PATTERN).try_cast("timestamp_ntz")
+    t = F.trim(_col(c), F.lit(WHITE_SPACE))
+    return F.when(_layout(t, EVENT_TIME_LAYOUT), t.try_cast("timestamp_ntz"))
 
 
 def format_trip_time(c: Column | str) -> Column:

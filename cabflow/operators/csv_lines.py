@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cabflow.functions.rows import evaluate_once
 from cabflow.operators.trips import typed_field
 from cabflow.schemas import TEXT_COLUMNS, TRIP_COLUMNS
 
@@ -50,9 +51,9 @@ def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,
     """
     n = len(columns)
     text = clean_line(F.col("line"), F.col("line_no"))
-    staged = (lines.select("file_name", "line_no", text.alias("line"))
-              .where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^\s*$"))
-              .withColumn("_f", split_fields(F.col("line"))))
+    lines = (lines.select("file_name", "line_no", text.alias("line"))
+             .where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^\s*$")))
+    staged = evaluate_once(lines, ["file_name", "line_no", "line"], {"_f": split_fields(F.col("line"))})
     typed = {c: typed_field(c, F.col("_f")[i]) for i, c in enumerate(columns)}
     bad_value = F.lit(False)
     for i, c in enumerate(columns):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cabflow.functions.geo import SERVICE_AREA, Box, in_box
+from cabflow.functions.rows import evaluate_once
 from cabflow.functions.text import (format_event_time, format_trip_time, parse_double,
                                     parse_event_time, parse_integral, parse_money,
                                     parse_trip_time)
@@ -62,12 +63,7 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else [c for c in ("topic", "partition", "offset", "log_time")
                                           if c in envelopes.columns]
-    # The texts are unpacked from a one-element array with ``inline``: filters on
-    # decoded fields (such as the reject reason) then stay above this step instead
-    # of being pushed below it, where each reference would parse the JSON again.
-    fields = F.struct(*[c.alias(k) for k, c in raw_fields().items()])
-    texts = (envelopes.select(*keep, fields.alias("_fields"))
-             .select(*keep, F.inline(F.array("_fields"))))
+    texts = evaluate_once(envelopes, keep, raw_fields())
     return texts.select(*keep, (~F.col("_object")).alias("malformed"),
                         *[decoded_field(k, F.col(k)).alias(k) for k in EVENT_KEYS])
 

@@ -130,18 +130,25 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
                  .withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon"))
                  .where(F.col("distance_m") <= F.col("search_m")))
         by_probe = Window.partitionBy("probe_id")
+        # One materialised step per level: matches are ranked per probe and counted.
         ranked = (pairs.withColumn("rank", F.row_number().over(by_probe.orderBy("distance_m", "doc_id")))
-                  .withColumn("n", F.count(F.lit(1)).over(by_probe)))
-        settled = ((F.col("radius_m") <= level) | (F.col("n") >= F.col("hits")))
-        found = (ranked.where(settled & (F.col("rank") <= F.col("hits")))
-                 .select("probe_id", F.col("rank").cast("int"), "doc_id", "distance_m")).checkpoint()
-        results.append(found)
+                  .withColumn("n", F.count(F.lit(1)).over(by_probe))
+                  .where((F.col("rank") <= F.col("hits")) | (F.col("rank") == 1))
+                  .select("probe_id", "rank", "doc_id", "distance_m", "n", "hits", "radius_m")
+                  .checkpoint())
+        settled = (F.col("radius_m") <= level) | (F.col("n") >= F.col("hits"))
+        results.append(ranked.where(settled & (F.col("rank") <= F.col("hits")))
+                       .select("probe_id", F.col("rank").cast("int"), "doc_id", "distance_m"))
         if level >= max_radius:
             break
-        full = ranked.where(F.col("n") >= F.col("hits")).select("probe_id").distinct()
+        full = ranked.where((F.col("rank") == 1) & (F.col("n") >= F.col("hits"))).select("probe_id")
+        previous = remaining
         remaining = (remaining.where(F.col("radius_m") > level)
-                     .join(full, "probe_id", "left_anti")).checkpoint()
-        if remaining.isEmpty():
+                     .join(full, "probe_id", "left_anti").persist())
+        left = remaining.count()
+        if previous is not probes:
+            previous.unpersist()
+        if left == 0:
             break
         level *= LEVEL_FACTOR
     out = results[0]
