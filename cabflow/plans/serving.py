@@ -9,7 +9,7 @@ from cabflow.operators import documents as D
 from cabflow.operators.explore import with_cells
 from cabflow.operators.requests import distinct_requests
 from cabflow.operators.search import nearest_k, within_radius
-from cabflow.session import job_dir
+from cabflow.session import job_dir, table_path
 from cabflow.sources import serving
 from cabflow.sources.tables import ride_requests, trip_documents
 
@@ -30,7 +30,11 @@ def hour_start(c: str):
 
 
 def current(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
-    """Current documents of the write log, optionally of one serving table."""
+    """Current documents of the write log, optionally of one serving table.
+
+    The log is refreshed first, so writes that landed since it was last read are seen.
+    """
+    spark.catalog.refreshByPath(table_path(folder, "trip_documents"))
     docs = D.current_documents(trip_documents(spark, folder))
     return docs.where(F.col("topic") == topic) if topic else docs
 
