@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cabflow.functions.geo import SERVICE_AREA, Box, in_box
+from cabflow.functions.rows import evaluate_once
 from cabflow.functions.text import (parse_double, parse_int, parse_money,
                                     parse_trip_time, trimmed)
 from cabflow.schemas import (COUNT_COLUMNS, MONEY_COLUMNS, NUMBER_COLUMNS,
@@ -82,6 +83,15 @@ def cleaning_stages(box: Box = SERVICE_AREA) -> list[tuple[str, Column]]:
     ]
 
 
+def typed_columns(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """Just ``columns`` of typed rows, each parsed once per row.
+
+    Filters on parsed columns then run on the parsed values instead of being
+    pushed into the scan side, where each reference would parse the text again.
+    """
+    return evaluate_once(typed, [], {c: F.col(c) for c in dict.fromkeys(columns)})
+
+
 def clean_trips(typed: DataFrame, box: Box = SERVICE_AREA, keep: list[str] | None = None,
                 default_passengers: int = 1) -> DataFrame:
     """Apply the batch cleaning rules and build the feature table.
@@ -91,6 +101,7 @@ def clean_trips(typed: DataFrame, box: Box = SERVICE_AREA, keep: list[str] | Non
     Output: pick_up_hour, passenger_count (null becomes ``default_passengers``),
     the four coordinates and time_delta in minutes, plus ``keep`` columns.
     """
+    typed = typed_columns(typed, COMPLETE_COLUMNS + ["passenger_count"] + (keep or []))
     cond = F.lit(True)
     for _, predicate in cleaning_stages(box):
         cond = cond & predicate
@@ -105,6 +116,7 @@ def clean_trips(typed: DataFrame, box: Box = SERVICE_AREA, keep: list[str] | Non
 
 def cleaning_funnel(typed: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
     """Rows remaining after each cleaning stage, in one scan and one global aggregate."""
+    typed = typed_columns(typed, COMPLETE_COLUMNS)
     stages = cleaning_stages(box)
     sums = [F.count(F.lit(1)).alias("s1")]
     cond = F.lit(True)

@@ -13,7 +13,7 @@ from cabflow.functions.geo import haversine_m
 from cabflow.operators import explore
 from cabflow.operators.csv_lines import classify_lines
 from cabflow.operators.trips import (clean_trips, cleaning_funnel, repeated_rows,
-                                     type_trips)
+                                     type_trips, typed_columns)
 from cabflow.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from cabflow.session import run_dir
 from cabflow.sources.tables import history_lines, trip_history
@@ -114,9 +114,8 @@ def distinct_pickup_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def trip_arc_distances(spark: SparkSession, folder: str) -> DataFrame:
     """Stated distance next to the great-circle distance of every located trip."""
-    typed = typed_trips(spark, folder)
     coords = ["pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
-    located = typed.dropna(subset=coords)
+    located = typed_columns(typed_trips(spark, folder), coords + ["trip_distance"]).dropna(subset=coords)
     return located.select(*coords, "trip_distance",
                           haversine_m("pickup_latitude", "pickup_longitude",
                                       "dropoff_latitude", "dropoff_longitude").alias("arc_m"))
