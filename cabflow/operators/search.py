@@ -11,7 +11,7 @@ search within a radius that never emits all pairs:
   the ``max(hits)`` smallest ids per point can ever be returned.  Reducing them
   first (a salted two-step top-k) keeps a taxi stand holding a third of all cars
   from multiplying into every nearby probe.
-* Probes then search growing grid levels (250 m, 1 km, 4 km, ...).  At each level
+* Probes then search growing grid levels (500 m, 4 km, 32 km, ...).  At each level
   a probe is joined, by equi-join on grid cell, only with the documents in the
   cells that cover its search box; it is settled once it has ``hits`` matches
   (all closer documents have been seen) or its own radius is covered.  Only the
@@ -28,9 +28,9 @@ from cabflow.functions.geo import (EARTH_RADIUS_M, HALF_CIRCUMFERENCE_M,
                                    METRES_PER_DEGREE, box_filter, enclosing_box,
                                    haversine_m)
 
-#: Grid levels of the many-point search, in metres: 250 m growing fourfold.
-FIRST_LEVEL_M = 250.0
-LEVEL_FACTOR = 4.0
+#: Grid levels of the many-point search, in metres: 500 m growing eightfold.
+FIRST_LEVEL_M = 500.0
+LEVEL_FACTOR = 8.0
 #: Salt buckets used when reducing documents that share a point.
 POINT_SALTS = 16
 
