@@ -54,13 +54,17 @@ def regressor() -> DecisionTreeRegressor:
                                  maxBins=MAX_BINS, impurity="variance", seed=SEED)
 
 
-def fit(rows: DataFrame) -> PipelineModel:
+def fit(rows: DataFrame, persist: bool = True) -> PipelineModel:
     """Fit the duration pipeline on rows holding the FEATURES columns and label.
 
-    The input is persisted for the fit's passes and released afterwards.
+    The input is persisted for the fit's passes and released afterwards, unless
+    ``persist`` is false because the caller already holds it persisted.
     """
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    data = rows.select(*FEATURES, "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data = rows.select(*FEATURES, "label")
+    if not persist:
+        return Pipeline(stages=[assembler, regressor()]).fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[assembler, regressor()]).fit(data)
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.storagelevel import StorageLevel
 
 from cabflow.functions.text import format_event_time
 from cabflow.model import duration as D
@@ -51,14 +52,18 @@ def saved_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 def fit_duration_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the tree on all clean trips, save it, and describe its leaves."""
-    model, _ = fit_and_save(spark, folder)
-    return D.describe_leaves(spark, model, training_rows(spark, folder))
-
-
-def score_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on all clean trips and score the same trips (lazy; nothing published)."""
-    rows = training_rows(spark, folder)
-    model = D.fit(rows)
+    rows = training_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = D.fit(rows, persist=False)
+        D.save(model, f"{run_dir(spark, MODEL_JOB, folder)}/model")
+        return D.describe_leaves(spark, model, rows).checkpoint()
+    finally:
+        rows.unpersist()
+
+
+def score_history(rows: DataFrame) -> DataFrame:
+    """Fit on all given clean trips and score the same trips (nothing published)."""
+    model = D.fit(rows, persist=False)
     scored = D.predict(model, rows)
     return scored.select(F.col("prediction").cast("float").alias("prediction_mins"),
                          *D.FEATURES)
@@ -86,7 +91,11 @@ def history_batch_predictions(spark: SparkSession, folder: str) -> DataFrame:
     the executors, so no row passes through the driver.
     """
     out = run_dir(spark, "history_predictions", folder)
-    score_history(spark, folder).write.parquet(f"{out}/predictions")
+    rows = training_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        score_history(rows).write.parquet(f"{out}/predictions")
+    finally:
+        rows.unpersist()
     published = spark.read.parquet(f"{out}/predictions")
     value = F.to_json(F.struct(*published.columns), {"ignoreNullFields": "false"})
     topics.write_messages(published.select(F.lit("predictions").alias("topic"), value.alias("value")),
