@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from cabflow.functions.time import epoch_millis
 from cabflow.schemas import DOCUMENT_SCHEMA, SERVING_TABLE_COLUMNS
 
 DOCUMENT_COLUMNS = [f.name for f in DOCUMENT_SCHEMA.fields]
@@ -55,8 +56,7 @@ def trip_documents_from_events(events: DataFrame) -> DataFrame:
     return events.select(
         topic.alias("topic"),
         F.concat_ws(":", topic, F.col("partition").cast("string"), F.col("offset").cast("string")).alias("doc_id"),
-        F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         F.col("log_time")).alias("version"),
+        epoch_millis("log_time").alias("version"),
         doc_type(topic).alias("doc_type"),
         point("pickup_latitude", "pickup_longitude").alias("pick_location"),
         point("dropoff_latitude", "dropoff_longitude").alias("drop_location"),

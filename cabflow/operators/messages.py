@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cabflow.functions.geo import SERVICE_AREA, Box, in_box
 from cabflow.functions.rows import evaluate_once
+from cabflow.functions.time import seconds_between
 from cabflow.functions.text import (format_event_time, format_trip_time, parse_double,
                                     parse_event_time, parse_integral, parse_money,
                                     parse_trip_time)
@@ -107,4 +108,4 @@ def trip_event_value(time_text: Column) -> Column:
 
 def event_lag_seconds() -> Column:
     """Seconds from the producer's clock to the log append time (negative when ahead)."""
-    return F.timestamp_diff("MICROSECOND", F.col("timestamp"), F.col("log_time")) / 1e6
+    return seconds_between("timestamp", "log_time")

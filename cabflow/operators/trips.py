@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from cabflow.functions.geo import SERVICE_AREA, Box, in_box
 from cabflow.functions.rows import evaluate_once
+from cabflow.functions.time import seconds_between
 from cabflow.functions.text import (parse_double, parse_int, parse_money,
                                     parse_trip_time, trimmed)
 from cabflow.schemas import (COUNT_COLUMNS, MONEY_COLUMNS, NUMBER_COLUMNS,
@@ -51,9 +52,7 @@ def duration_minutes(start: Column | str, end: Column | str) -> Column:
     The result passes through float precision, as the published model label does,
     so 61 seconds is 1.0166666507720947 minutes.
     """
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return (F.timestamp_diff("SECOND", s, e) / 60.0).cast("float").cast("double")
+    return (seconds_between(start, end) / 60.0).cast("float").cast("double")
 
 
 def is_complete() -> Column:
