@@ -93,3 +93,14 @@ def test_funnel_never_grows_and_ends_at_clean_count(spark):
                                 RAW_TRIP_SCHEMA)
     counts = [r.rows for r in cleaning_funnel(type_trips(raw)).orderBy("step").collect()]
     assert counts == [6, 5, 4, 3, 2]
+
+
+def test_durations_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        [r] = cleaned(spark, trip(pickup_datetime="2013-03-10 01:55:00",
+                                  dropoff_datetime="2013-03-10 03:05:00"))
+        assert r.time_delta == 70.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
