@@ -143,27 +143,17 @@ def r2_hour_baseline(spark: SparkSession, folder: str) -> DataFrame:
 def history_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient scan of raw trip CSV lines with the explicit trip schema.
 
-    Good lines are published as a typed table, quarantined lines (with reason and
-    raw text) as a separate table; both come from one pass over the lines.
-    Returns every classified line: file_name, line_no, status, reason and the
-    typed columns.
+    One pass writes one table partitioned by status: ``status=ok`` holds the typed
+    rows, ``status=quarantined`` the rejected lines with their reason and raw text,
+    so each part is its own table and nothing is cached.  Returns every classified
+    line: file_name, line_no, status, reason and the typed columns.
     """
     out = run_dir(spark, "history_csv_ingest", folder)
-    classified = classify_lines(history_lines(spark, folder)).persist()
-    try:
-        (classified.where(F.col("status") == "ok").drop("status", "reason", "line")
-         .write.parquet(f"{out}/typed"))
-        (classified.where(F.col("status") == "quarantined")
-         .select("file_name", "line_no", "reason", "line")
-         .write.parquet(f"{out}/quarantine"))
-    finally:
-        classified.unpersist()
-    typed = spark.read.parquet(f"{out}/typed").select("file_name", "line_no", F.lit("ok").alias("status"),
-                         F.lit(None).cast("string").alias("reason"), *TRIP_COLUMNS)
-    bad = spark.read.parquet(f"{out}/quarantine").select(
-        "file_name", "line_no", F.lit("quarantined").alias("status"), "reason",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA.fields])
-    return typed.unionByName(bad)
+    classified = classify_lines(history_lines(spark, folder))
+    keep_text = F.when(F.col("status") == "quarantined", F.col("line"))
+    classified.withColumn("line", keep_text).write.partitionBy("status").parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    return lines.select("file_name", "line_no", "status", "reason", *TRIP_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
