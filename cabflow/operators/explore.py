@@ -110,3 +110,25 @@ def vendor_stats(typed: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"), F.count("trip_distance").alias("with_distance"),
                  F.avg("trip_distance").alias("mean_distance"),
                  F.avg(F.col("total_amount").cast("double")).alias("mean_total")))
+
+
+#: Spellings of payment types that name the same code (upper-cased text to code).
+PAYMENT_SPELLINGS = {"CASH": "CSH", "CREDIT": "CRD"}
+
+
+def payment_code(c: str = "payment_type"):
+    """Payment type upper-cased, with spelled-out names mapped to their codes."""
+    up = F.upper(F.col(c))
+    mapping = F.create_map(*[F.lit(x) for kv in PAYMENT_SPELLINGS.items() for x in kv])
+    return F.coalesce(F.try_element_at(mapping, up), up)
+
+
+def fare_stats(typed: DataFrame) -> DataFrame:
+    """Trips, mean fare, mean tip and tip share of the total per payment code."""
+    fare = F.col("fare_amount").cast("double")
+    tip = F.col("tip_amount").cast("double")
+    total = F.col("total_amount").cast("double")
+    return (typed.groupBy(payment_code().alias("payment"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.avg(fare).alias("mean_fare"),
+                 F.avg(tip).alias("mean_tip"),
+                 F.try_divide(F.sum(tip), F.sum(total)).alias("tip_share")))

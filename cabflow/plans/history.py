@@ -161,3 +161,8 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify_lines(history_lines(spark, folder))
     return (classified.where(F.col("status") == "quarantined")
             .select("file_name", "line_no", "reason", "line"))
+
+
+def fare_stats_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Money per payment type over all typed rows, with spellings of one code merged."""
+    return explore.fare_stats(typed_trips(spark, folder))

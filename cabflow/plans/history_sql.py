@@ -174,3 +174,10 @@ SELECT count(*) AS trips,
        CASE WHEN count(*) = 0 OR sum(pow(c.time_delta - o.m, 2)) = 0 THEN NULL
             ELSE 1 - sum(pow(c.time_delta - h.m, 2)) / sum(pow(c.time_delta - o.m, 2)) END AS r2
 FROM clean c JOIN h USING (pick_up_hour) CROSS JOIN o"""
+
+FARE_STATS_BY_PAYMENT_SQL = TYPED_TRIPS_SQL + """
+SELECT CASE upper(payment_type) WHEN 'CASH' THEN 'CSH' WHEN 'CREDIT' THEN 'CRD' ELSE upper(payment_type) END AS payment,
+       count(*) AS trips, avg(CAST(fare_amount AS DOUBLE)) AS mean_fare, avg(CAST(tip_amount AS DOUBLE)) AS mean_tip,
+       CASE WHEN sum(CAST(total_amount AS DOUBLE)) = 0 THEN NULL
+            ELSE sum(CAST(tip_amount AS DOUBLE)) / sum(CAST(total_amount AS DOUBLE)) END AS tip_share
+FROM typed GROUP BY 1"""

@@ -149,3 +149,10 @@ STREAM_INDEX_DOCUMENTS_SQL = _DECODED_SQL + """, new_docs AS (
   UNION ALL SELECT * FROM new_docs
 )
 SELECT * FROM all_docs QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY version DESC) = 1"""
+
+STREAM_REJECT_RATE_WINDOWS_SQL = _DECODED_SQL + """
+SELECT topic, time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, log_time) + INTERVAL 10 MINUTE AS window_end,
+       count(*) AS messages, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason IS NOT NULL) / count(*) AS reject_share
+FROM classified GROUP BY 1, 2, 3"""
