@@ -16,6 +16,15 @@ from cabflow.schemas import (COUNT_COLUMNS, MONEY_COLUMNS, NUMBER_COLUMNS,
 COMPLETE_COLUMNS = ["pickup_datetime", "dropoff_datetime", "pickup_longitude",
                     "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
 
+#: Zero-based file positions of the columns cleaning reads: both times, passengers
+#: and the four coordinates.
+CLEANING_POSITIONS = [1, 2, 3, 5, 6, 9, 10]
+
+
+def by_position(columns: list[str], positions: list[int]) -> list[str]:
+    """Names of the columns at the given zero-based file positions."""
+    return [columns[i] for i in positions]
+
 #: Shortest trip kept, in minutes (strictly longer).
 MIN_MINUTES = 1.0
 
@@ -100,7 +109,7 @@ def clean_trips(typed: DataFrame, box: Box = SERVICE_AREA, keep: list[str] | Non
     Output: pick_up_hour, passenger_count (null becomes ``default_passengers``),
     the four coordinates and time_delta in minutes, plus ``keep`` columns.
     """
-    typed = typed_columns(typed, COMPLETE_COLUMNS + ["passenger_count"] + (keep or []))
+    typed = typed_columns(typed, by_position(TRIP_COLUMNS, CLEANING_POSITIONS) + (keep or []))
     cond = F.lit(True)
     for _, predicate in cleaning_stages(box):
         cond = cond & predicate
