@@ -79,6 +79,22 @@ def reduce_shared_points(cands: DataFrame, keep: int, salts: int = POINT_SALTS)
     return step2.drop("_salt", "_r")
 
 
+def _row_width(cy: Column, cell_deg: float) -> Column:
+    """Longitude width of the cells in grid row ``cy``: wider towards the poles.
+
+    Cells keep roughly the same ground width at every latitude, so a search box
+    near a pole covers a handful of cells rather than every longitude.  Both
+    sides compute the width from the row alone, so they always agree.
+    """
+    edge = F.greatest(F.abs(cy * cell_deg), F.abs((cy + 1) * cell_deg))
+    cos_edge = F.cos(F.radians(F.least(edge, F.lit(90.0))))
+    return F.least(F.lit(360.0), F.lit(cell_deg) / F.greatest(cos_edge, F.lit(1e-12)))
+
+
+def _cell_x(lon: Column, cy: Column, cell_deg: float) -> Column:
+    return F.floor(lon / _row_width(cy, cell_deg))
+
+
 def _probe_cells(probes: DataFrame, level_m: float, cell_deg: float) -> DataFrame:
     """Explode each probe to the grid cells covering its search box at one level."""
     s = F.least(F.col("radius_m"), F.lit(level_m))
@@ -89,14 +105,22 @@ def _probe_cells(probes: DataFrame, level_m: float, cell_deg: float) -> DataFram
     full = (lat_hi >= 90) | (lat_lo <= -90) | (d >= math.pi / 2) | (ratio >= 1)
     dlon = F.when(full, F.lit(360.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))))
     lon_lo, lon_hi = F.col("lon") - dlon, F.col("lon") + dlon
-    wraps = full | (lon_lo < -180) | (lon_hi > 180)
-    lon_lo = F.when(wraps, F.lit(-180.0)).otherwise(lon_lo)
-    lon_hi = F.when(wraps, F.lit(180.0)).otherwise(lon_hi)
     ys = F.sequence(F.floor(F.greatest(lat_lo, F.lit(-90.0)) / cell_deg),
                     F.floor(F.least(lat_hi, F.lit(90.0)) / cell_deg))
-    xs = F.sequence(F.floor(lon_lo / cell_deg), F.floor(lon_hi / cell_deg))
-    return (probes.withColumn("search_m", s)
-            .withColumn("cy", F.explode(ys)).withColumn("cx", F.explode(xs)))
+    # A box crossing the antimeridian is two longitude ranges; one reaching a pole is all of them.
+    rows = (probes.withColumns({
+        "search_m": s,
+        "_lo": F.when(full, F.lit(-180.0)).otherwise(F.greatest(lon_lo, F.lit(-180.0))),
+        "_hi": F.when(full, F.lit(180.0)).otherwise(F.least(lon_hi, F.lit(180.0))),
+        "_wlo": F.when(~full & (lon_lo < -180), lon_lo + 360).when(~full & (lon_hi > 180), F.lit(-180.0)),
+        "_whi": F.when(~full & (lon_lo < -180), F.lit(180.0)).when(~full & (lon_hi > 180), lon_hi - 360),
+    }).withColumn("cy", F.explode(ys)))
+    cy = F.col("cy")
+    main = F.sequence(_cell_x(F.col("_lo"), cy, cell_deg), _cell_x(F.col("_hi"), cy, cell_deg))
+    extra = F.when(F.col("_wlo").isNotNull(),
+                   F.sequence(_cell_x(F.col("_wlo"), cy, cell_deg), _cell_x(F.col("_whi"), cy, cell_deg)))
+    xs = F.array_distinct(F.concat(main, F.coalesce(extra, F.array().cast("array<bigint>"))))
+    return rows.withColumn("cx", F.explode(xs)).drop("_lo", "_hi", "_wlo", "_whi")
 
 
 def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
@@ -123,9 +147,9 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     while True:
         cell_deg = level / METRES_PER_DEGREE
         cells = _probe_cells(remaining, level, cell_deg)
-        docs = cands.select("doc_id", "lat", "lon",
-                            F.floor(F.col("lat") / cell_deg).alias("cy"),
-                            F.floor(F.col("lon") / cell_deg).alias("cx"))
+        cy = F.floor(F.col("lat") / cell_deg)
+        docs = cands.select("doc_id", "lat", "lon", cy.alias("cy"),
+                            _cell_x(F.col("lon"), cy, cell_deg).alias("cx"))
         pairs = (cells.join(docs.withColumnsRenamed({"lat": "dlat", "lon": "dlon"}), ["cy", "cx"])
                  .withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon"))
                  .where(F.col("distance_m") <= F.col("search_m")))

@@ -33,12 +33,14 @@ def test_many_point_search_equals_brute_force(spark):
     # Made-up cars: a third at one stand, the rest scattered, plus far-away points.
     cands = [(f"c{i:04d}", *stand) for i in range(120)]
     cands += [(f"d{i:04d}", 40.6 + rnd.random() * 0.3, -74.0 + rnd.random() * 0.3) for i in range(240)]
-    cands += [("far1", 0.0, 0.0), ("far2", 51.5, -0.1), ("pole", 89.999, 10.0)]
+    cands += [("far1", 0.0, 0.0), ("far2", 51.5, -0.1), ("pole", 89.999, 10.0),
+              ("east", 10.0, 179.999), ("west", 10.0, -179.999)]
     probes = [(i, 40.6 + rnd.random() * 0.3, -74.0 + rnd.random() * 0.3,
                rnd.choice([300.0, 800.0, 2000.0, 16093.44]), rnd.choice([0, 1, 3, 5]))
               for i in range(60)]
     probes += [(100, *stand, 500.0, 4), (101, stand[0], stand[1] + 0.001, 16093.44, 2),
-               (102, 0.001, 0.001, 1e7, 2), (103, 89.99, -170.0, 3000.0, 1)]
+               (102, 0.001, 0.001, 1e7, 2), (103, 89.99, -170.0, 3000.0, 1),
+               (104, 10.0, 179.9995, 500.0, 2), (105, 10.0, -179.9995, 500.0, 2)]
     pdf = spark.createDataFrame(probes, "probe_id bigint, lat double, lon double, radius_m double, hits int")
     cdf = spark.createDataFrame(cands, "doc_id string, lat double, lon double")
     got = sorted((r.probe_id, r.rank, r.doc_id, r.distance_m)
@@ -85,3 +87,12 @@ def test_enclosing_box_contains_circle():
         assert box.lat_min <= plat <= box.lat_max
         if box.lon_min is not None:
             assert box.lon_min <= plon <= box.lon_max
+
+
+def test_polar_probe_covers_few_cells(spark):
+    from cabflow.operators.search import _probe_cells
+    probes = spark.createDataFrame([(1, 89.999, 10.0, 500.0, 1), (2, 0.0, 179.9999, 500.0, 1)],
+                                   "probe_id bigint, lat double, lon double, radius_m double, hits int")
+    counts = {r.probe_id: r["count"] for r in _probe_cells(probes, 500.0, 500.0 / 111195.08)
+              .groupBy("probe_id").count().collect()}
+    assert counts[1] < 50 and counts[2] < 50
