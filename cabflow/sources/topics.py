@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.schemas import ENVELOPE_SCHEMA
 
 
 def write_messages(messages: DataFrame, path: str, fmt: str = "parquet",
@@ -33,16 +32,13 @@ def read_messages(spark: SparkSession, path: str, fmt: str = "parquet",
     return spark.read.format(fmt).options(**(options or {})).load(path).select("topic", "value")
 
 
-def stream_envelopes(spark: SparkSession, source: str, fmt: str = "parquet",
-                     options: dict[str, str] | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming frame of topic envelopes (topic, partition, offset, log_time, value)."""
-    if fmt == "kafka":
-        raw = spark.readStream.format("kafka").options(**(options or {})).load()
-        return raw.selectExpr("topic", "partition", "offset",
-                              "CAST(timestamp AS TIMESTAMP_NTZ) AS log_time",
-                              "CAST(value AS STRING) AS value")
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt).options(**(options or {}))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+def stream_envelopes(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """A streaming frame of envelopes (topic, partition, offset, log_time, value) from Kafka.
+
+    ``options`` are the Kafka source options, such as ``kafka.bootstrap.servers``
+    and ``subscribe`` (``cars,users`` reads both input topics as one stream).
+    """
+    raw = spark.readStream.format("kafka").options(**options).load()
+    return raw.selectExpr("topic", "partition", "offset",
+                          "CAST(timestamp AS TIMESTAMP_NTZ) AS log_time",
+                          "CAST(value AS STRING) AS value")

@@ -8,7 +8,6 @@ import pandas as pd
 
 from cabflow.functions.geo import SERVICE_AREA
 from cabflow.plans import history, messages, serving
-from test_search import haversine
 
 
 def share_at_or_below(values, v):

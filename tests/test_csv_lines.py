@@ -64,6 +64,7 @@ def test_quarantine_matches_csv_module(spark, request, which):
 
 
 def test_made_up_lines(spark):
+    # Made-up CSV lines for the test, including deliberately broken ones.
     good = "VTS,2013-01-01 10:00:00,2013-01-01 10:10:00,1,1.5,-73.98,40.75,1,N,-73.95,40.7,CRD,8,0.5,0.5,1,0,10"
     lines = [("a.csv", 1, "\ufeff" + TRIP_HEADER + "\r"), ("a.csv", 2, good + "\r"),
              ("a.csv", 3, "\r"), ("a.csv", 4, TRIP_HEADER), ("a.csv", 5, good.replace(",8,", ',"8",')),

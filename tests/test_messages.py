@@ -11,6 +11,7 @@ from cabflow.operators.trips import type_trips
 from cabflow.plans.messages import replay_events
 from cabflow.schemas import ENVELOPE_SCHEMA, TRIP_COLUMNS
 
+# Made-up messages for the tests, including deliberately truncated and corrupted values.
 T0 = dt.datetime(2016, 10, 3, 0, 0, 0)
 GOOD = ('{"vendor_id":"VTS","pickup_datetime":"2013-01-01 10:00:00","dropoff_datetime":'
         '"2013-01-01 10:10:00","passenger_count":2,"trip_distance":1.5,"pickup_longitude":-73.98,'

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from cabflow.functions.geo import EARTH_RADIUS_M, enclosing_box
 from cabflow.operators.search import nearest_within_radius, within_radius
 

@@ -9,6 +9,7 @@ import pytest
 from cabflow.operators.trips import clean_trips, cleaning_funnel, type_trips
 from cabflow.schemas import RAW_TRIP_SCHEMA, TRIP_COLUMNS
 
+# A made-up valid trip; each test changes one thing.
 BASE = {
     "vendor_id": "VTS", "pickup_datetime": "2024-01-05 08:00:00",
     "dropoff_datetime": "2024-01-05 08:12:30", "passenger_count": "2", "trip_distance": "3.4",
