@@ -10,7 +10,7 @@ from cabflow.plans.history import typed_trips
 from cabflow.plans.serving import hour_start
 from cabflow.session import run_dir
 from cabflow.sources import topics
-from cabflow.sources.tables import topic_messages
+from cabflow.sources.tables import read_table, topic_messages
 
 #: Input topics of the live producer.
 INPUT_TOPICS = ["cars", "users"]
@@ -51,7 +51,7 @@ def preview_topic(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     The rank filter becomes a per-task group limit before the shuffle, so at most
     ``n`` rows per topic and task are exchanged however large a topic is.
     """
-    env = topic_messages(spark, folder)
+    env = read_table(spark, folder, "topic_messages")
     first = Window.partitionBy("topic").orderBy("partition", "offset")
     picked = env.withColumn("_n", F.row_number().over(first)).where(F.col("_n") <= n).drop("_n")
     return M.decode(picked, keep=["topic", "partition", "offset"])
