@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cabflow.functions.text import format_event_time
 from cabflow.operators import messages as M
-from cabflow.plans.history import typed_trips
+from cabflow.operators.trips import type_trips
 from cabflow.plans.serving import hour_start
 from cabflow.session import run_dir
 from cabflow.sources import topics
-from cabflow.sources.tables import read_table, topic_messages
+from cabflow.sources.tables import read_table, spread, topic_messages
 
 #: Input topics of the live producer.
 INPUT_TOPICS = ["cars", "users"]
@@ -85,15 +85,22 @@ def activity_over_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_events(typed: DataFrame, clock: Column | None = None, seed: int = 7,
-                  topic_names: list[str] = INPUT_TOPICS) -> DataFrame:
+                  topic_names: list[str] = INPUT_TOPICS,
+                  position: list[Column] | None = None) -> DataFrame:
     """Turn typed trip rows into (topic, value) events as the live producer would.
 
-    The topic is drawn uniformly from ``topic_names`` by a seeded per-row random
-    number, independent of the row's content and stable across reruns and task
-    retries of the same input.  ``clock`` is the producer time (default: now).
+    The topic is drawn uniformly from ``topic_names`` by hashing each row's
+    position in its source (``position``, such as file path and row index) with
+    ``seed``: independent of the row's content, so repeated rows are routed
+    independently, and the same on every rerun whatever the cluster layout.
+    Without a position a seeded random draw is used, stable for the same layout.
+    ``clock`` is the producer time (default: now).
     """
     clock = clock if clock is not None else F.localtimestamp()
-    pick = F.floor(F.rand(seed) * len(topic_names)).cast("int")
+    if position:
+        pick = F.pmod(F.xxhash64(*position, F.lit(seed)), F.lit(len(topic_names))).cast("int")
+    else:
+        pick = F.floor(F.rand(seed) * len(topic_names)).cast("int")
     names = F.array(*[F.lit(t) for t in topic_names])
     return typed.select(F.element_at(names, pick + 1).alias("topic"),
                         M.trip_event_value(format_event_time(clock)).alias("value"))
@@ -106,7 +113,10 @@ def replay_history_to_topics(spark: SparkSession, folder: str, clock: str | None
     the published messages are returned.
     """
     clock_col = F.lit(clock).cast("timestamp_ntz") if clock else None
-    events = replay_events(typed_trips(spark, folder), clock_col)
+    raw = read_table(spark, folder, "trip_history").select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    typed = type_trips(spread(raw), keep=["_file", "_row"])
+    events = replay_events(typed, clock_col, position=[F.col("_file"), F.col("_row")])
     out = f"{run_dir(spark, 'replay_history', folder)}/topics"
     topics.write_messages(events, out)
     return topics.read_messages(spark, out)

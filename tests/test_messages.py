@@ -69,3 +69,18 @@ def test_replayed_history_decodes_to_the_typed_rows(spark, small):
     assert abs(share - 0.5) <= 3 * (0.25 / n) ** 0.5
     stamps = decode(env).select("timestamp").distinct().collect()
     assert stamps == [(dt.datetime(2016, 10, 3, 12, 0, 0, 250000),)]
+
+
+def test_replay_topics_are_stable_across_layouts(spark, small):
+    from cabflow.plans.messages import replay_history_to_topics
+    first = replay_history_to_topics(spark, small, clock="2016-10-03 12:00:00")
+    counts = {r.topic: r["count"] for r in first.groupBy("topic").count().collect()}
+    n = sum(counts.values())
+    assert abs(counts["cars"] / n - 0.5) <= 3 * (0.25 / n) ** 0.5
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        again = replay_history_to_topics(spark, small, clock="2016-10-03 12:00:00")
+        assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
