@@ -35,7 +35,8 @@ def create_if_absent(spark: SparkSession, table_dir: str, table: str,
     conform(seed, table).write.mode("ignore").parquet(f"{table_dir}/batch=-1")
 
 
-def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet",
+               partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path`` unless a complete write is already there.
 
     Stream batches are deterministic under replay, so a batch that committed
@@ -45,7 +46,10 @@ def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     spark = df.sparkSession
     if path_exists(spark, f"{path}/_SUCCESS"):
         return
-    df.write.mode("overwrite").format(fmt).save(path)
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def write_batch(docs: DataFrame, table_dir: str, table: str, batch_id: int) -> None:
