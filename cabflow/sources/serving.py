@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cabflow.operators.documents import conform, current_documents
 from cabflow.schemas import DOCUMENT_SCHEMA
@@ -57,11 +57,48 @@ def write_batch(docs: DataFrame, table_dir: str, table: str, batch_id: int) -> N
     write_once(conform(docs, table), f"{table_dir}/batch={batch_id}")
 
 
+def _list_names(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str) -> int | None:
+    """Last batch covered by the newest complete snapshot of a serving table, or None."""
+    done = [int(n.split("=", 1)[1]) for n in _list_names(spark, f"{table_dir}.snapshots")
+            if n.startswith("upto=") and path_exists(spark, f"{table_dir}.snapshots/{n}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def _log_since_snapshot(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """Write log of a serving table: the newest snapshot plus the batches after it."""
+    spark.catalog.refreshByPath(table_dir)
+    log = spark.read.parquet(table_dir)
+    if upto is not None:
+        log = log.where(F.col("batch") <= upto)
+    snap = latest_snapshot(spark, table_dir)
+    if snap is None:
+        return log.drop("batch")
+    base = spark.read.parquet(f"{table_dir}.snapshots/upto={snap}")
+    return log.where(F.col("batch") > snap).drop("batch").unionByName(base)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current documents of a serving table: the latest version of each doc_id."""
-    spark.catalog.refreshByPath(table_dir)
-    log = spark.read.parquet(table_dir).drop("batch")
-    return current_documents(log)
+    return current_documents(_log_since_snapshot(spark, table_dir))
+
+
+def compact(spark: SparkSession, table_dir: str, upto: int) -> None:
+    """Snapshot the current documents as of batch ``upto``; later reads start from it.
+
+    Nothing is deleted: older batches stay in place and readers skip them by
+    their batch number.
+    """
+    current = current_documents(_log_since_snapshot(spark, table_dir, upto))
+    write_once(current, f"{table_dir}.snapshots/upto={upto}")
 
 
 def reload_table(spark: SparkSession, docs: DataFrame, root: str, table: str,

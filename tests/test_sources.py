@@ -46,3 +46,28 @@ def test_all_rejected_batch_publishes_nothing(spark, scratch):
     assert not os.path.exists(f"{out.replace('file:', '')}/accepted")
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
     assert streams.stream_clean_topics(spark, folder).count() == 0
+
+
+def test_compaction_keeps_current_documents(spark, small, scratch):
+    from pyspark.sql import functions as F
+    from cabflow.operators.documents import current_documents
+    log = spark.read.parquet(f"{small}/trip_documents.parquet").where("topic = 'stream_cars'")
+    table = f"{scratch}/stream_cars"
+    serving.create_if_absent(spark, table, "stream_cars", log)
+    docs = current_documents(log)
+    ids = [r.doc_id for r in docs.select("doc_id").orderBy("doc_id").limit(20).collect()]
+    newer = (docs.where(F.col("doc_id").isin(ids)).withColumn("version", F.col("version") + 1)
+             .withColumn("trip_distance", F.lit(99.0)))
+    serving.write_batch(newer, table, "stream_cars", 0)
+    before = sorted(map(tuple, serving.read_current(spark, table).collect()), key=str)
+    serving.compact(spark, table, 0)
+    assert serving.latest_snapshot(spark, table) == 0
+    after = sorted(map(tuple, serving.read_current(spark, table).collect()), key=str)
+    assert before == after
+    newest = (docs.where(F.col("doc_id").isin(ids[:5])).withColumn("version", F.col("version") + 2)
+              .withColumn("trip_distance", F.lit(7.0)))
+    serving.write_batch(newest, table, "stream_cars", 1)
+    current = serving.read_current(spark, table)
+    assert current.count() == len(before) == docs.count()
+    assert current.where("trip_distance = 7.0").count() == 5
+    assert current.where("trip_distance = 99.0").count() == 15
