@@ -138,7 +138,9 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     if limits["k"] is None or limits["k"] <= 0:
         return empty.select(F.col("probe_id").cast(probes.schema["probe_id"].dataType), "rank",
                             "doc_id", "distance_m")
-    cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), int(limits["k"])).checkpoint()
+    k = int(limits["k"])
+    probes = probes.where(F.col("hits") > 0)
+    cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), k).checkpoint()
     max_radius = min(float(limits["r"]), HALF_CIRCUMFERENCE_M)
 
     results = []
@@ -154,18 +156,21 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
                  .withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon"))
                  .where(F.col("distance_m") <= F.col("search_m")))
         by_probe = Window.partitionBy("probe_id")
-        # One materialised step per level: matches are ranked per probe and counted.
+        # Keep each probe's nearest max(hits) pairs: with a literal bound the limit
+        # is also applied per task before the shuffle, so a probe facing a dense
+        # area never ships all its pairs.  Whether a probe has ``hits`` matches is
+        # read from its top rank, over at most max(hits) rows.
         ranked = (pairs.withColumn("rank", F.row_number().over(by_probe.orderBy("distance_m", "doc_id")))
-                  .withColumn("n", F.count(F.lit(1)).over(by_probe))
-                  .where((F.col("rank") <= F.col("hits")) | (F.col("rank") == 1))
-                  .select("probe_id", "rank", "doc_id", "distance_m", "n", "hits", "radius_m")
+                  .where((F.col("rank") <= k) & (F.col("rank") <= F.col("hits")))
+                  .withColumn("top", F.max("rank").over(by_probe))
+                  .select("probe_id", "rank", "doc_id", "distance_m", "top", "hits", "radius_m")
                   .checkpoint())
-        settled = (F.col("radius_m") <= level) | (F.col("n") >= F.col("hits"))
-        results.append(ranked.where(settled & (F.col("rank") <= F.col("hits")))
+        settled = (F.col("radius_m") <= level) | (F.col("top") >= F.col("hits"))
+        results.append(ranked.where(settled)
                        .select("probe_id", F.col("rank").cast("int"), "doc_id", "distance_m"))
         if level >= max_radius:
             break
-        full = ranked.where((F.col("rank") == 1) & (F.col("n") >= F.col("hits"))).select("probe_id")
+        full = ranked.where((F.col("rank") == 1) & (F.col("top") >= F.col("hits"))).select("probe_id")
         previous = remaining
         remaining = (remaining.where(F.col("radius_m") > level)
                      .join(full, "probe_id", "left_anti").persist())
