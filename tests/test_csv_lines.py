@@ -78,3 +78,14 @@ def test_made_up_lines(spark):
                    ("b.csv", 2): ("quarantined", "field_count")}
     row = classify_lines(df).where("line_no = 8").first()
     assert row.vendor_id == "V,S" and str(row.fare_amount) == "8.00"
+
+
+def test_ingest_counts_every_non_blank_line(spark, odd):
+    from cabflow.plans.history import history_csv_ingest
+    lines = pd.read_parquet(f"{odd}/history_lines.parquet")
+    body = lines[(lines.line_no != 1) & (lines.line.str.rstrip("\r").str.strip() != "")]
+    ingested = history_csv_ingest(spark, odd)
+    counts = {r.status: r["count"] for r in ingested.groupBy("status").count().collect()}
+    assert counts["ok"] + counts["quarantined"] == len(body)
+    assert ingested.where("status = 'quarantined' AND vendor_id IS NOT NULL").count() == 0
+    assert ingested.where("status = 'ok' AND reason IS NOT NULL").count() == 0

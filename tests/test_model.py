@@ -49,3 +49,12 @@ def test_validation_metrics(spark, small):
 def test_r2_is_null_for_constant_labels(spark):
     df = spark.createDataFrame([(5.0, 4.0), (5.0, 6.0)], "label double, prediction double")
     assert df.agg(D.r2().alias("r2")).first().r2 is None
+
+
+def test_streamed_requests_score_like_the_batch_job(spark, small):
+    from cabflow.streaming import jobs as streams
+    batch = models.predict_ride_requests(spark, small)
+    streamed = streams.stream_predict_requests(spark, small)
+    got = {r.request_id: (r.pick_up_hour, r.predicted_minutes) for r in streamed.collect()}
+    want = {r.request_id: (r.pick_up_hour, r.predicted_minutes) for r in batch.collect()}
+    assert got == want
