@@ -20,10 +20,13 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin repartition lets all cores share the parsing.  Large inputs
     already have more splits than cores and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) read the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def trip_history(spark: SparkSession, folder: str) -> DataFrame:
