@@ -61,17 +61,34 @@ def parse_int(c: Column | str) -> Column:
     return F.when(_only(c, INTEGER_CHARS), c.try_cast("int"))
 
 
+def _zero_mantissa(c: Column) -> Column:
+    """True when the digits before any exponent are all zero (``0e76``, ``-0.00E9``)."""
+    mantissa = F.substring_index(F.lower(c), "e", 1)
+    return F.translate(mantissa, "+-.0" + WHITE_SPACE, "") == ""
+
+
 def parse_integral(c: Column | str) -> Column:
-    """Decimal text naming a whole number (such as ``2`` or ``2.0``) to int."""
+    """Decimal text naming a whole number (such as ``2`` or ``2.0``) to int.
+
+    Whole is judged at ten decimal places.  Spark's decimal cast rejects a zero
+    written with a huge exponent (``0e76``); such a text is recognised by its
+    zero mantissa.
+    """
     c = _col(c)
-    d = F.when(_only(c, DECIMAL_CHARS), c.try_cast("decimal(38,10)"))
+    zero = F.when(_zero_mantissa(c) & c.try_cast("double").isNotNull(), F.lit(0).cast("decimal(38,10)"))
+    d = F.when(_only(c, DECIMAL_CHARS), F.coalesce(c.try_cast("decimal(38,10)"), zero))
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:
-    """Decimal text rounded half-up to cents, as decimal(10,2); overflow gives null."""
+    """Decimal text rounded half-up to cents, as decimal(10,2); overflow gives null.
+
+    Spark's decimal cast rejects texts such as ``0e76``; any text whose double
+    reading is exactly 0 rounds to 0.00, so that reading settles those.
+    """
     c = _col(c)
-    return F.when(_only(c, DECIMAL_CHARS), c.try_cast(MONEY_TYPE))
+    zero = F.when(c.try_cast("double") == 0, F.lit(0).cast(MONEY_TYPE))
+    return F.when(_only(c, DECIMAL_CHARS), F.coalesce(c.try_cast(MONEY_TYPE), zero))
 
 
 def parse_trip_time(c: Column | str) -> Column:
