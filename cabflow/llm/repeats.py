@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cabflow.llm.words import BLOCK_BYTES, flat_bytes, mix
 from cabflow.sources.tables import read_table
@@ -268,6 +268,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             .select(*keep, apply(F.col("text").cast("binary"), F.col("_spans")).alias("_cut")).select(*keep, "_cut.*"))
 
 
+def readable(kept: Column) -> Column:
+    """What is left of a text as a string, without the halves of characters that were cut."""
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
+    return decode(kept)
+
+
 def remove_document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated strings leaves of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
