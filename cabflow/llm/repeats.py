@@ -52,7 +52,7 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
         if len(part) < LENGTH:
             continue
         hashes = _doubled(part)
-        least = mix(hashes[16][:-8] * _FACTORS[6] + hashes[8][16:])
+        runs = least = mix(hashes[16][:-8] * _FACTORS[6] + hashes[8][16:])
         size = 1
         while size < 64:
             least = np.minimum(least[:-size], least[size:])
@@ -65,6 +65,8 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
             continue
         begins = np.ones(len(place), bool)
         begins[1:] = (least[place[1:]] != least[place[:-1]]) | (place[1:] != place[:-1] + 1)
+        # A stretch ends where its run does, so strings that repeat with a short period are not in one stretch.
+        begins[1:] |= runs[place[:-1]] == least[place[:-1]]
         since = np.arange(len(place))
         begins |= (since - np.maximum.accumulate(np.where(begins, since, 0))) % STRETCH == 0
         first = place[begins]
