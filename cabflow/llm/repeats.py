@@ -21,7 +21,7 @@ from cabflow.llm.words import BLOCK_BYTES, flat_bytes, mix
 from cabflow.sources.tables import read_table
 
 #: Bytes of a repeated string, of the runs inside it, and the most strings in a stretch.
-LENGTH, RUN, STRETCH = 100, 24, 64
+LENGTH, RUN, STRETCH = 100, 48, 64
 #: Parts of the index per shuffle partition.
 PARTS = 4
 
@@ -35,12 +35,12 @@ _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165
 
 
 def _doubled(data: np.ndarray) -> dict[int, np.ndarray]:
-    """Hashes of all runs of 8, 16 and 64 bytes."""
+    """Hashes of all runs of 16, 32 and 64 bytes."""
     out, h, size = {}, mix(data.astype(np.uint64) + np.uint64(1)), 1
     for factor in _FACTORS[:6]:
         h = h[:-size] * factor + h[size:]
         size *= 2
-        if size in (8, 16, 64):
+        if size in (16, 32, 64):
             out[size] = h
     return out
 
@@ -52,9 +52,9 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
         if len(part) < LENGTH:
             continue
         hashes = _doubled(part)
-        runs = least = mix(hashes[16][:-8] * _FACTORS[6] + hashes[8][16:])
+        runs = least = mix(hashes[32][:-16] * _FACTORS[6] + hashes[16][32:])
         size = 1
-        while size < 64:
+        while 2 * size <= LENGTH - RUN + 1:
             least = np.minimum(least[:-size], least[size:])
             size *= 2
         last = LENGTH - RUN + 1 - size
