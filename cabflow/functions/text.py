@@ -67,17 +67,32 @@ def _zero_mantissa(c: Column) -> Column:
     return F.translate(mantissa, "+-.0" + WHITE_SPACE, "") == ""
 
 
+def _exponent(c: Column) -> Column:
+    """The number after ``e``, or 0."""
+    text = F.lower(c)
+    return F.when(F.contains(text, F.lit("e")), F.substring_index(text, "e", -1).try_cast("int")).otherwise(0)
+
+
+def _decimals(c: Column) -> Column:
+    """Decimal place of the last mantissa digit that is not zero; negative left of the units."""
+    mantissa = F.translate(F.substring_index(F.lower(c), "e", 1), WHITE_SPACE, "")
+    whole = F.substring_index(mantissa, ".", 1)
+    fraction = F.when(F.contains(mantissa, F.lit(".")), F.rtrim(F.substring_index(mantissa, ".", -1), F.lit("0"))).otherwise("")
+    return F.when(fraction != "", F.length(fraction)).otherwise(
+        F.length(F.rtrim(whole, F.lit("0"))) - F.length(whole))
+
+
 def parse_integral(c: Column | str) -> Column:
     """Decimal text naming a whole number (such as ``2`` or ``2.0``) to int.
 
-    Whole is judged at ten decimal places.  Spark's decimal cast rejects a zero
-    written with a huge exponent (``0e76``); such a text is recognised by its
-    zero mantissa.
+    Whole is judged on all digits as written: the exponent must reach the last digit
+    that is not zero.  Spark's decimal cast rejects a zero written with a huge
+    exponent (``0e76``); such a text is recognised by its zero mantissa.
     """
     c = _col(c)
     zero = F.when(_zero_mantissa(c) & c.try_cast("double").isNotNull(), F.lit(0).cast("decimal(38,10)"))
     d = F.when(_only(c, DECIMAL_CHARS), F.coalesce(c.try_cast("decimal(38,10)"), zero))
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    return F.when(_zero_mantissa(c) | (_exponent(c) >= _decimals(c)), d.try_cast("int"))
 
 
 def parse_money(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ from cabflow.operators.trips import type_trips
 from cabflow.plans.serving import hour_start
 from cabflow.session import run_dir
 from cabflow.sources import topics
-from cabflow.sources.tables import read_table, spread, topic_messages
+from cabflow.sources.tables import read_table, topic_messages
 
 #: Input topics of the live producer.
 INPUT_TOPICS = ["cars", "users"]
@@ -89,16 +89,20 @@ def replay_events(typed: DataFrame, clock: Column | None = None, seed: int = 7,
                   position: list[Column] | None = None) -> DataFrame:
     """Turn typed trip rows into (topic, value) events as the live producer would.
 
-    The topic is drawn uniformly from ``topic_names`` by hashing each row's
-    position in its source (``position``, such as file path and row index) with
-    ``seed``: independent of the row's content, so repeated rows are routed
-    independently, and the same on every rerun whatever the cluster layout.
+    ``position`` is each row's file name and its index in that file.  As many
+    neighbouring rows as there are topics get one topic each, in an order drawn by
+    hashing the file name, the rows' place and ``seed``.  The topics are thus equally
+    large, independent of the rows' content, and the same on every rerun, whatever the
+    cluster layout and wherever the files lie.
     Without a position a seeded random draw is used, stable for the same layout.
     ``clock`` is the producer time (default: now).
     """
     clock = clock if clock is not None else F.localtimestamp()
     if position:
-        pick = F.pmod(F.xxhash64(*position, F.lit(seed)), F.lit(len(topic_names))).cast("int")
+        file, row = position
+        count = F.lit(len(topic_names))
+        turn = F.pmod(F.xxhash64(file, F.floor(row / count), F.lit(seed)), count)
+        pick = F.pmod(turn + row, count).cast("int")
     else:
         pick = F.floor(F.rand(seed) * len(topic_names)).cast("int")
     names = F.array(*[F.lit(t) for t in topic_names])
@@ -114,8 +118,8 @@ def replay_history_to_topics(spark: SparkSession, folder: str, clock: str | None
     """
     clock_col = F.lit(clock).cast("timestamp_ntz") if clock else None
     raw = read_table(spark, folder, "trip_history").select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    typed = type_trips(spread(raw), keep=["_file", "_row"])
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    typed = type_trips(raw, keep=["_file", "_row"])
     events = replay_events(typed, clock_col, position=[F.col("_file"), F.col("_row")])
     out = f"{run_dir(spark, 'replay_history', folder)}/topics"
     topics.write_messages(events, out)

@@ -30,9 +30,10 @@ def create_if_absent(spark: SparkSession, table_dir: str, table: str,
     """Create a serving table with its declared schema unless it already exists.
 
     ``initial`` documents (for instance an existing write log) become batch -1.
+    A first write that was interrupted is done again.
     """
     seed = initial if initial is not None else spark.createDataFrame([], DOCUMENT_SCHEMA)
-    conform(seed, table).write.mode("ignore").parquet(f"{table_dir}/batch=-1")
+    write_once(conform(seed, table), f"{table_dir}/batch=-1")
 
 
 def write_once(df: DataFrame, path: str, fmt: str = "parquet",

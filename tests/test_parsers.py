@@ -6,7 +6,7 @@ import decimal
 import random
 import re
 
-from cabflow.functions.text import parse_double, parse_int, parse_money
+from cabflow.functions.text import parse_double, parse_int, parse_integral, parse_money
 
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 SPACES = " \t\n\r\f\v"
@@ -61,9 +61,15 @@ def test_parsers_match_python_reading(spark):
 
 
 def test_zero_with_large_exponent(spark):
-    from cabflow.functions.text import parse_integral
     df = spark.createDataFrame([("0e76",), ("-0.00E40",), ("2.0",), ("2.5",), ("1e-400",)], "t string")
     got = [(r.i, None if r.m is None else str(r.m))
            for r in df.select(parse_integral("t").alias("i"), parse_money("t").alias("m")).collect()]
     assert [g[1] for g in got] == ["0.00", "0.00", "2.00", "2.50", "0.00"]
     assert [g[0] for g in got[:4]] == [0, 0, 2, None]
+
+
+def test_whole_numbers_are_judged_on_all_digits(spark):
+    wanted = {"2": 2, "2.0": 2, "2.00000000001": None, "2.0000000000000000000001": None, "1.5e1": 15, "1.55e1": None,
+              "20e-1": 2, "25e-1": None, "0e76": 0, "-3.": -3, "0.0": 0, "1e2": 100}
+    rows = spark.createDataFrame([(t,) for t in wanted], "t string").select("t", parse_integral("t").alias("n")).collect()
+    assert {r.t: r.n for r in rows} == wanted
