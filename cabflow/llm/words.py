@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once inside a task; numpy temporaries are a few dozen times this.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
