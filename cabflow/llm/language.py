@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cabflow.llm.quality import held_out
-from cabflow.llm.words import blocks
+from cabflow.llm.words import blocks, bound_batches
 from cabflow.sources.tables import read_table
 
 ORDER = 4
@@ -170,6 +170,7 @@ def fit_language_model(docs: DataFrame, most: int = DOCUMENTS_PER_LANGUAGE) -> L
     Four fifths of them give the character counts, which Spark adds up; the rest set
     the sharpness of the confidence and the entropy above which a text is rejected.
     """
+    bound_batches(docs.sparkSession)
     pick = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (docs.where(F.col("lang").isNotNull()).select("doc_id", "lang")
               .withColumn("pick", F.row_number().over(pick)).where(F.col("pick") <= most))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cabflow.llm.words import blocks, flat_bytes, mix
+from cabflow.llm.words import blocks, bound_batches, flat_bytes, mix
 from cabflow.sources.tables import read_table
 
 #: Characters (UTF-8 bytes) per run.
@@ -124,6 +124,7 @@ def build_indexes(items: DataFrame) -> list[LeakIndex]:
 
     Null texts and texts shorter than RUN bytes are left out: they say nothing about a leak.
     """
+    bound_batches(items.sparkSession)
     items = items.where(F.octet_length("text") >= RUN).select(F.col("item_id").cast("long"), "text")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-total // INDEX_BYTES)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cabflow.llm.words import LOOSE, blocks, flat_bytes, shingle_hashes, word_hashes
+from cabflow.llm.words import LOOSE, blocks, bound_batches, flat_bytes, shingle_hashes, word_hashes
 from cabflow.sources.tables import read_table
 
 #: Notices that are looked for, by licence.
@@ -118,6 +118,7 @@ def license_notices(text: Column, notices: dict[str, str] | None = None) -> Colu
 
 def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and licence whose notice it carries."""
+    bound_batches(spark)
     return (read_table(spark, folder, "documents")
             .select("doc_id", F.explode(license_notices(F.col("text"))).alias("found"))
             .select("doc_id", "found.*"))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cabflow.llm.words import blocks, flat_bytes
+from cabflow.llm.words import blocks, bound_batches, flat_bytes
 from cabflow.sources.tables import read_table
 
 PASSAGE_BYTES = 2000
@@ -145,6 +145,7 @@ def fit_quality_model(labelled: DataFrame, most: int = TRAINING_DOCUMENTS) -> Qu
                     "bag": pa.array([b.tobytes() for b in np.split(x, first[1:])], pa.binary()),
                     "quality": part.column("quality")})
 
+    bound_batches(labelled.sparkSession)
     rows = (labelled.select("text", F.col("quality").cast("int").alias("quality"))
             .mapInArrow(encode, "bag binary, quality int").limit(most).collect())
     rows.sort(key=lambda r: (len(r.bag), bytes(r.bag)))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cabflow.llm.words import BLOCK_BYTES, flat_bytes, mix
+from cabflow.llm.words import BLOCK_BYTES, bound_batches, flat_bytes, mix
 from cabflow.sources.tables import read_table
 
 #: Bytes of a repeated string, of the runs inside it, and the most strings in a stretch.
@@ -248,6 +248,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     and text are one document and are cut alike.  Input columns with the added names are
     replaced.
     """
+    bound_batches(docs.sparkSession)
     identity = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
                 "check": F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))}
     texts = docs.select(*[c.alias(name) for name, c in identity.items()], "text")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from cabflow.llm.words import blocks, flat_bytes, mix, shingle_hashes, word_hashes
+from cabflow.llm.words import blocks, bound_batches, flat_bytes, mix, shingle_hashes, word_hashes
 from cabflow.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -208,6 +208,7 @@ def join_similar(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     set that holds the class's first document.  Null texts and texts without words have
     equal, empty sets and so form one class.  Null ids are used only where a class has no other.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select("doc_id", _embed("text").alias("_s")).select("doc_id", "_s.*").checkpoint()
     sets = (rows.groupBy("set").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"),
                                     F.max("tokens").alias("tokens")).checkpoint())

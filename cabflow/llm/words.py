@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Text bytes handled at once inside a task; numpy temporaries are a few dozen times this.
 BLOCK_BYTES = 1 << 19
+#: Bytes that Spark hands to a Python worker at once; by default 64 MB, which both sides then hold several times.
+BATCH_BYTES = 4 << 20
 
 _BYTE = np.arange(256)
 _SPACE = (_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13))
@@ -21,6 +24,11 @@ PLAIN = np.where(_SPACE, 0, np.where(_UPPER, _BYTE + 32, _BYTE) + 1).astype(np.u
 LOOSE = np.where(_ALNUM, PLAIN, 0).astype(np.uint64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python workers in batches of about BATCH_BYTES."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
