@@ -123,10 +123,11 @@ def parse_event_time(c: Column | str) -> Column:
 
 
 def format_trip_time(c: Column | str) -> Column:
-    """Timestamp as ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """Wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss`` text, whatever the session's zone."""
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def format_event_time(c: Column | str) -> Column:
-    """Timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss.SSS")
+    """Wall-clock timestamp as ``yyyy-MM-dd HH:mm:ss.SSS`` text, whatever the session's zone."""
+    text = _col(c).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))

@@ -17,8 +17,8 @@ from cabflow.schemas import TEXT_COLUMNS, TRIP_COLUMNS
 #: The header line of a trip CSV file.
 TRIP_HEADER = ",".join(TRIP_COLUMNS)
 
-#: A comma outside double quotes.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Most fields that a line is split into.
+MAX_FIELDS = 1_000_000
 
 #: Quarantine reasons, in the order they are checked.
 QUARANTINE_REASONS = ["header", "field_count", "unparseable"]
@@ -30,15 +30,15 @@ def clean_line(line: Column, line_no: Column) -> Column:
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\\x{FEFF}", "")).otherwise(no_cr)
 
 
-def unquote(field: Column) -> Column:
-    """A double-quoted field loses its quotes; doubled quotes inside become one."""
-    inner = F.regexp_extract(field, r'^"(.*)"$', 1)
-    return F.when(field.rlike(r'^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
+def split_fields(text: Column, columns: list[str]) -> Column:
+    """Struct of a CSV line's fields as text; ``_other_count`` is null if there is one for each column.
 
-
-def split_fields(text: Column) -> Column:
-    """Fields of a CSV line: split at commas outside quotes, then unquoted."""
-    return F.transform(F.split(text, FIELD_SEPARATOR, -1), unquote)
+    A double-quoted field may hold commas, and doubled quotes inside it become one.  A
+    quote within an unquoted field is ordinary text.
+    """
+    schema = ", ".join(f"`{c}` string" for c in [*columns, "_other_count"])
+    return F.from_csv(text, schema, {"escape": '"', "maxColumns": str(MAX_FIELDS),
+                                     "columnNameOfCorruptRecord": "_other_count"})
 
 
 def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,
@@ -49,19 +49,18 @@ def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,
     ok: 'header', 'field_count' or 'unparseable'), line (raw, without its carriage
     return) and the typed columns (all null when quarantined).
     """
-    n = len(columns)
     text = clean_line(F.col("line"), F.col("line_no"))
     lines = (lines.select("file_name", "line_no", text.alias("line"))
              .where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^\s*$")))
-    staged = evaluate_once(lines, ["file_name", "line_no", "line"], {"_f": split_fields(F.col("line"))})
-    typed = {c: typed_field(c, F.col("_f")[i]) for i, c in enumerate(columns)}
+    staged = evaluate_once(lines, ["file_name", "line_no", "line"], {"_f": split_fields(F.col("line"), columns)})
+    typed = {c: typed_field(c, F.col("_f")[c]) for c in columns}
     bad_value = F.lit(False)
-    for i, c in enumerate(columns):
+    for c in columns:
         if c not in TEXT_COLUMNS:
-            given = F.regexp_replace(F.col("_f")[i], r"^\s+|\s+$", "") != ""
+            given = F.coalesce(F.regexp_replace(F.col("_f")[c], r"^\s+|\s+$", "") != "", F.lit(False))
             bad_value = bad_value | (given & typed[c].isNull())
     reason = (F.when(F.col("line") == header, F.lit("header"))
-              .when(F.size("_f") != n, F.lit("field_count"))
+              .when(F.col("_f._other_count").isNotNull(), F.lit("field_count"))
               .when(bad_value, F.lit("unparseable")))
     classified = staged.withColumn("reason", reason)
     ok = F.col("reason").isNull()

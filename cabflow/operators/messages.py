@@ -25,19 +25,28 @@ DEFAULT_ROUTES = {"cars": "stream_cars", "users": "stream_users"}
 #: Reasons a message is rejected, in the order they are checked.
 REJECT_REASONS = ["malformed", "no_timestamp", "no_pickup", "outside_box"]
 
+#: Text put after a value before it is parsed, to see where the value ends.
+END_MARK = "end of value"
+
 #: Fields of a clean event as published to its target topic.
 CLEAN_EVENT_FIELDS = ["timestamp", "trip_distance", "pickup_longitude", "pickup_latitude",
                       "dropoff_longitude", "dropoff_latitude"]
 
 
 def raw_fields(value: Column | str = "value", keys: list[str] = EVENT_KEYS) -> dict[str, Column]:
-    """Each key of a JSON object value as text (a number as written), plus ``_object``."""
+    """Each key of a JSON object value as text, plus ``_object``: whether it is one complete object.
+
+    The value is parsed as the first of two array elements.  Anything that follows the
+    object then makes the array invalid or longer.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(v)
-    is_object = parsed.isNotNull() & F.ltrim(v).startswith("{")
+    parsed = F.try_parse_json(F.concat(F.lit("["), v, F.lit(f',"{END_MARK}"]')))
+    is_object = F.coalesce((F.try_variant_get(parsed, "$[1]", "string") == END_MARK)
+                           & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+                           & F.ltrim(v, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
     out = {"_object": is_object}
     for k in keys:
-        out[k] = F.try_variant_get(parsed, f"$.{k}", "string")
+        out[k] = F.when(is_object, F.try_variant_get(parsed, f"$[0].{k}", "string"))
     return out
 
 

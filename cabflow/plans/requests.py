@@ -41,6 +41,6 @@ def nearest_car_per_request(spark: SparkSession, folder: str) -> DataFrame:
 def unserved_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests with no current car within their radius (unmet demand)."""
     probes = search_probes(ride_requests(spark, folder)).checkpoint()
-    found = match_cars(probes.withColumn("hits", F.lit(1)), current(spark, folder, "stream_cars"))
+    found = match_cars(probes.withColumn("hits", F.least("hits", F.lit(1))), current(spark, folder, "stream_cars"))
     return (probes.join(found.select(F.col("request_id").alias("probe_id")), "probe_id", "left_anti")
             .select(F.col("probe_id").alias("request_id"), "requested_at", "radius_m"))

@@ -80,6 +80,16 @@ def test_made_up_lines(spark):
     assert row.vendor_id == "V,S" and str(row.fare_amount) == "8.00"
 
 
+def test_stray_quotes_and_many_fields(spark):
+    # Made-up CSV lines for the test: a quote inside a field, doubled quotes, and 30,000 quoted fields.
+    good = "VTS,2013-01-01 10:00:00,2013-01-01 10:10:00,1,1.5,-73.98,40.75,1,N,-73.95,40.7,CRD,8,0.5,0.5,1,0,10"
+    lines = [("a.csv", 2, good.replace("CRD", 'CR"D')), ("a.csv", 3, good.replace("VTS", '"V""S"')),
+             ("a.csv", 4, ",".join(['"x"'] * 30_000))]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.reason, r.vendor_id, r.payment_type) for r in classify_lines(df).collect()}
+    assert got == {2: (None, "VTS", 'CR"D'), 3: (None, 'V"S', "CRD"), 4: ("field_count", None, None)}
+
+
 def test_ingest_counts_every_non_blank_line(spark, odd):
     from cabflow.plans.history import history_csv_ingest
     lines = pd.read_parquet(f"{odd}/history_lines.parquet")

@@ -56,6 +56,13 @@ def test_malformed_and_missing_values(spark):
     assert rows[11].target_topic == "stream_cars"
 
 
+def test_a_value_is_one_complete_object(spark):
+    values = [GOOD + " x", GOOD + GOOD, GOOD + "," + GOOD, GOOD + ',"end of value"', "\n\t" + GOOD, GOOD + " \n"]
+    rows = decode(envelopes(spark, values)).orderBy("offset").collect()
+    assert [r.malformed for r in rows] == [True] * 4 + [False] * 2
+    assert [r.vendor_id for r in rows] == [None] * 4 + ["VTS"] * 2
+
+
 def test_replayed_history_decodes_to_the_typed_rows(spark, small):
     typed = type_trips(spark.read.parquet(f"{small}/trip_history.parquet"))
     events = replay_events(typed, F.lit("2016-10-03 12:00:00.250").cast("timestamp_ntz"))
