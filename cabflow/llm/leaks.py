@@ -8,6 +8,7 @@ this number are aligned character by character.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,10 +26,21 @@ EDITS = 0.05
 INDEX_BYTES = 1 << 20
 _FILTER_BITS = 22
 
-_BYTE = np.arange(256)
-#: Upper case and kinds of white space do not matter.
-_FOLD = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32,
-                 np.where((_BYTE >= 9) & (_BYTE <= 13), 32, _BYTE)).astype(np.uint8)
+_SPACES = bytes(32 if 9 <= b <= 13 else b for b in range(256))
+
+
+def fold(text: bytes) -> bytes:
+    """Drop differences of case, in all scripts, and between kinds of ASCII white space."""
+    return text.decode(errors="surrogateescape").casefold().encode(errors="surrogateescape").translate(_SPACES)
+
+
+def _unfolded_end(text: bytes, end: int) -> int:
+    """The byte of ``text`` at which its folded form has reached ``end`` bytes; folding can change lengths."""
+    if text.isascii():
+        return end
+    chars = text.decode(errors="surrogateescape")
+    size = lambda k: len(chars[:k].casefold().encode(errors="surrogateescape"))
+    return len(chars[:bisect_left(range(len(chars)), end, key=size)].encode(errors="surrogateescape"))
 
 
 def _runs(text: np.ndarray) -> np.ndarray:
@@ -79,7 +91,10 @@ class LeakIndex:
     def find(self, data: np.ndarray, starts: np.ndarray) -> list[list[dict]]:
         """For each text the items in it: id, edits, and the byte after their copy."""
         found: list[dict[int, dict]] = [{} for _ in starts[1:]]
-        folded = _FOLD[data]
+        texts = [data[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+        own = [fold(text) for text in texts]
+        folded = np.frombuffer(b"".join(own), np.uint8)
+        starts = np.cumsum([0, *map(len, own)])
         runs = _runs(folded)
         hits = np.flatnonzero(self.filter[runs >> np.uint64(64 - _FILTER_BITS)])
         if len(hits):
@@ -98,7 +113,8 @@ class LeakIndex:
                 full = count >= self.shared[item]
                 for i, b in zip(item[full].tolist(), (code[full] & ((1 << 40) - 1)).tolist()):
                     self._confirm(i, b, shift, folded, starts, found)
-        return [[own[k] for k in sorted(own)] for own in found]
+        return [[{**leaks[k], "end": _unfolded_end(text, leaks[k]["end"])} for k in sorted(leaks)]
+                for text, leaks in zip(texts, found)]
 
     def _confirm(self, i: int, band: int, shift: int, folded: np.ndarray, starts: np.ndarray,
                  found: list[dict[int, dict]]) -> None:
@@ -134,7 +150,7 @@ def build_indexes(items: DataFrame) -> list[LeakIndex]:
         rows.sort(key=lambda r: (r.item_id is None, r.item_id, r.text))
         if rows:
             out.append(LeakIndex([r.item_id for r in rows],
-                                 [_FOLD[np.frombuffer(r.text.encode(), np.uint8)] for r in rows]))
+                                 [np.frombuffer(fold(r.text.encode()), np.uint8) for r in rows]))
     return out
 
 

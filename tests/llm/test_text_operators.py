@@ -98,6 +98,17 @@ def test_leaks_survive_small_edits(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 7, 0), (2, 7, 2)]
 
 
+def test_leaks_survive_upper_case_in_all_scripts(spark):
+    item = prose(24, 40, "aéößñжλ")
+    before = "İ" * 9 + prose(25, 50)
+    texts = [(1, before + item.upper() + prose(26, 50)), (2, before + item + prose(26, 50)), (3, prose(27, 90, "aéößñжλ").upper())]
+    indexes = leaks.build_indexes(spark.createDataFrame([(7, item)], "item_id long, text string"))
+    found = spark.createDataFrame(texts, "doc_id long, text string").select("doc_id", F.explode(
+        leaks.leaked_items(indexes, F.col("text"))).alias("leak")).select("doc_id", "leak.*")
+    ends = [len((before + copy).encode()) for copy in (item.upper(), item)]
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 0, ends[0]), (2, 7, 0, ends[1])]
+
+
 def test_license_notices_are_found_anywhere(spark):
     rows = [(name, prose(i, 700) + " " + notice + " " + prose(i + 50, 30)) for i, (name, notice) in enumerate(licenses.NOTICES.items())]
     found = spark.createDataFrame([*rows, ("none", prose(99, 500)), ("null", None)], "name string, text string").select(
