@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from importlib import resources
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,26 @@ def test_license_notices_are_found_anywhere(spark):
         assert [f.license for f in row.found] == ([row.name] if row.name in licenses.NOTICES else [])
 
 
+def test_usual_licence_wordings_are_found(spark):
+    files = resources.files("cabflow.llm") / "notices"
+    full = {file.name.removesuffix(".txt"): file.read_text() for file in files.iterdir()}
+    bsd = full["BSD-3-Clause"].replace("{}", "THE EXAMPLE GROUP")
+    rows = [(name, text.replace("{}", "the copyright holder")) for name, text in full.items()] + [
+        ("MIT", "Copyright (c) 2020 Ann Example\n\n" + full["MIT"]), ("MIT", "This tool is licensed under the MIT license."),
+        ("GPL-2.0", "// This program is free software; you can redistribute it and/or modify\n// it under the terms of the GNU General "
+         "Public License as published by\n// the Free Software Foundation; either version 2 of the License, or\n// (at your option) any later version."),
+        ("GPL-3.0", "Foo is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+        ("BSD-3-Clause", bsd), ("CC0-1.0", "To the extent possible under law, Ann B. Example has waived all copyright and related "
+                                "or neighboring rights to this work."),
+        ("CC-BY-4.0", "This work is licensed under the Creative Commons Attribution 4.0 International License.")]
+    texts = [(name, prose(i, 300) + "\n" + text + "\n" + prose(i + 60, 40)) for i, (name, text) in enumerate(rows)]
+    texts.append(("BSD-3-Clause,MIT", bsd + prose(98, 400) + " " + full["MIT"]))
+    found = spark.createDataFrame(texts, "want string, text string").select(
+        "want", F.array_join(F.array_sort(licenses.license_notices(F.col("text"))["license"]), ",").alias("got"))
+    assert [(r.want, r.got) for r in found.collect() if r.want != r.got] == []
+
+
 def test_mix_meets_its_targets(spark, nothing):
     rows = [(i, prose(i, 5 + i % 40), "abc"[min(i % 10, 2)] if i % 11 else None) for i in range(600)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
