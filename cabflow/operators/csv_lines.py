@@ -34,11 +34,16 @@ def split_fields(text: Column, columns: list[str]) -> Column:
     """Struct of a CSV line's fields as text; ``_other_count`` is null if there is one for each column.
 
     A double-quoted field may hold commas, and doubled quotes inside it become one.  A
-    quote within an unquoted field is ordinary text.
+    quote within an unquoted field is ordinary text.  Lines of more than MAX_FIELDS
+    fields are not split, since the parser fails on them.
     """
     schema = ", ".join(f"`{c}` string" for c in [*columns, "_other_count"])
-    return F.from_csv(text, schema, {"escape": '"', "maxColumns": str(MAX_FIELDS),
-                                     "columnNameOfCorruptRecord": "_other_count"})
+    fields = F.from_csv(text, schema, {"escape": '"', "maxColumns": str(MAX_FIELDS),
+                                       "columnNameOfCorruptRecord": "_other_count"})
+    unquoted = F.regexp_replace(F.replace(text, F.lit('""'), F.lit("")), r'(^|,)"[^"]*+("|\z)', "$1")
+    commas = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
+    unsplit = F.struct(*[F.lit(None).cast("string").alias(c) for c in columns], F.lit("").alias("_other_count"))
+    return F.when((F.octet_length(text) < MAX_FIELDS) | (commas < MAX_FIELDS), fields).otherwise(unsplit)
 
 
 def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,

@@ -90,6 +90,17 @@ def test_stray_quotes_and_many_fields(spark):
     assert got == {2: (None, "VTS", 'CR"D'), 3: (None, 'V"S', "CRD"), 4: ("field_count", None, None)}
 
 
+def test_lines_of_over_a_million_fields_are_quarantined(spark):
+    # Made-up CSV lines for the test: only commas, quoted fields, and commas inside one quoted field.
+    good = "VTS,2013-01-01 10:00:00,2013-01-01 10:10:00,1,1.5,-73.98,40.75,1,N,-73.95,40.7,CRD,8,0.5,0.5,1,0,10"
+    long = "," * 1_000_000
+    lines = [("a.csv", 2, "x" + long), ("a.csv", 3, ",".join(['"x"'] * 1_000_001)),
+             ("a.csv", 4, good.replace("VTS", f'"V""{long}"')), ("a.csv", 5, good)]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.reason, r.vendor_id) for r in classify_lines(df).collect()}
+    assert got == {2: ("field_count", None), 3: ("field_count", None), 4: (None, 'V"' + long), 5: (None, "VTS")}
+
+
 def test_ingest_counts_every_non_blank_line(spark, odd):
     from cabflow.plans.history import history_csv_ingest
     lines = pd.read_parquet(f"{odd}/history_lines.parquet")
