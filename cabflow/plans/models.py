@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.storagelevel import StorageLevel
@@ -11,11 +13,13 @@ from cabflow.operators.documents import point
 from cabflow.operators.requests import distinct_requests
 from cabflow.plans.history import clean_history
 from cabflow.session import latest_run, run_dir
-from cabflow.sources import topics
+from cabflow.sources import serving, topics
 from cabflow.sources.tables import ride_requests
 
 #: Job whose runs hold the saved duration models.
 MODEL_JOB = "duration_model"
+#: Job whose runs hold the published predictions.
+PREDICTION_JOB = "history_predictions"
 
 
 def training_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,13 +72,17 @@ def score_history(rows: DataFrame) -> DataFrame:
                          *D.FEATURES)
 
 
-def prediction_documents(predictions: DataFrame) -> DataFrame:
-    """Geo documents of published predictions."""
+def prediction_documents(predictions: DataFrame, version: int) -> DataFrame:
+    """Geo documents of predictions read from their published Parquet table.
+
+    The id is ``predictions:file:row``, the place of the prediction in that table, so it
+    stays the same however the table is split into tasks.
+    """
+    file = F.regexp_replace("_metadata.file_name", r"^part-(\d+)-.*-(c\d+)\..*$", "$1-$2")
     return predictions.select(
         F.lit("predictions").alias("topic"),
-        F.concat_ws(":", F.lit("predictions"), F.spark_partition_id().cast("string"),
-                    F.monotonically_increasing_id().cast("string")).alias("doc_id"),
-        F.lit(0).cast("bigint").alias("version"),
+        F.concat_ws(":", F.lit("predictions"), file, F.col("_metadata.row_index").cast("string")).alias("doc_id"),
+        F.lit(version).cast("bigint").alias("version"),
         F.lit("prediction").alias("doc_type"),
         point("pickup_latitude", "pickup_longitude").alias("pick_location"),
         point("dropoff_latitude", "dropoff_longitude").alias("drop_location"),
@@ -82,6 +90,14 @@ def prediction_documents(predictions: DataFrame) -> DataFrame:
         F.col("pick_up_hour").cast("int").alias("@hour"))
 
 
+def current_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current documents of the predictions serving table of the newest run."""
+    run = latest_run(spark, PREDICTION_JOB, folder)
+    if run is None:
+        raise ValueError(f"no predictions are published for {folder}")
+    return serving.read_current(spark, f"{run}/serving/predictions")
+
+
 def history_batch_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Batch job: fit on all clean trips, score them and publish the predictions.
 
@@ -89,7 +105,7 @@ def history_batch_predictions(spark: SparkSession, folder: str) -> DataFrame:
     ``predictions`` and the prediction documents are derived from that table on
     the executors, so no row passes through the driver.
     """
-    out = run_dir(spark, "history_predictions", folder)
+    out = run_dir(spark, PREDICTION_JOB, folder)
     rows = training_rows(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         score_history(rows).write.parquet(f"{out}/predictions")
@@ -99,7 +115,8 @@ def history_batch_predictions(spark: SparkSession, folder: str) -> DataFrame:
     value = F.to_json(F.struct(*published.columns), {"ignoreNullFields": "false"})
     topics.write_messages(published.select(F.lit("predictions").alias("topic"), value.alias("value")),
                           f"{out}/topics")
-    prediction_documents(published).write.parquet(f"{out}/serving/predictions")
+    documents = prediction_documents(published, int(time.time() * 1000))
+    serving.write_once(documents, f"{out}/serving/predictions/batch=0")
     return published
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cabflow.model import duration as D
+from cabflow.operators.search import nearest_k, within_radius
 from cabflow.plans import models
 
 
@@ -58,3 +59,14 @@ def test_streamed_requests_score_like_the_batch_job(spark, small):
     got = {r.request_id: (r.pick_up_hour, r.predicted_minutes) for r in streamed.collect()}
     want = {r.request_id: (r.pick_up_hour, r.predicted_minutes) for r in batch.collect()}
     assert got == want
+
+
+def test_published_predictions_can_be_searched(spark, small):
+    published = models.history_batch_predictions(spark, small)
+    docs = models.current_predictions(spark, small)
+    assert docs.count() == docs.select("doc_id").distinct().count() == published.count() > 0
+    assert docs.where("version <= 0").count() == 0
+    again = models.prediction_documents(spark.read.parquet(*reversed(published.inputFiles())), 1)
+    assert again.select("doc_id", "pick_location").exceptAll(docs.select("doc_id", "pick_location")).count() == 0
+    near = nearest_k(within_radius(docs, 40.752731, -73.977602, 1000.0), 3)
+    assert near.join(docs, "doc_id").where("predicted_timedelta > 0").count() == 3
