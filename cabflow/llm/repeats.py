@@ -25,7 +25,7 @@ LENGTH, RUN, STRETCH = 100, 48, 64
 #: Parts of the index per shuffle partition.
 PARTS = 4
 
-#: A sorted suffix array holds one of these per stretch: the smallest run hash, a hash of all
+#: A sorted array of stretches holds one of these for each: the smallest run hash, a hash of all
 #: bytes of the stretch, where it starts, its number of strings, and whether other
 #: stretches have the same run.
 ENTRY = np.dtype([("run", "u8"), ("content", "u4"), ("doc", "i8"), ("check", "u4"), ("at", "u4"),
