@@ -11,7 +11,9 @@ search within a radius that never emits all pairs:
   the ``max(hits)`` smallest ids per point can ever be returned.  Reducing them
   first (a salted two-step top-k) keeps a taxi stand holding a third of all cars
   from multiplying into every nearby probe.
-* Probes then search growing grid levels (500 m, 4 km, 32 km, ...).  At each level
+* Probes at the same point are searched once.
+* Probes then search growing grid levels, each eight times the last.  The first is
+  small where documents are dense.  At each level
   a probe is joined, by equi-join on grid cell, only with the documents in the
   cells that cover its search box; it is settled once it has ``hits`` matches
   (all closer documents have been seen) or its own radius is covered.  Only the
@@ -23,13 +25,16 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from cabflow.functions.geo import (EARTH_RADIUS_M, HALF_CIRCUMFERENCE_M,
                                    METRES_PER_DEGREE, box_filter, enclosing_box,
                                    haversine_m)
 
-#: Grid levels of the many-point search, in metres: 500 m growing eightfold.
-FIRST_LEVEL_M = 500.0
+#: Cells of this size, in metres, show how dense the documents lie.
+REFERENCE_LEVEL_M = 500.0
+#: Bounds of the first search level, and how much each further level grows.
+MIN_LEVEL_M, MAX_FIRST_LEVEL_M = 5.0, 4000.0
 LEVEL_FACTOR = 8.0
 #: Salt buckets used when reducing documents that share a point.
 POINT_SALTS = 16
@@ -95,7 +100,13 @@ def _cell_x(lon: Column, cy: Column, cell_deg: float) -> Column:
     return F.floor(lon / _row_width(cy, cell_deg))
 
 
-def _probe_cells(probes: DataFrame, level_m: float, cell_deg: float) -> DataFrame:
+def cell_of(lat: str, lon: str, cell_deg: float) -> tuple[Column, Column]:
+    """Grid row and column of a point, for cells ``cell_deg`` high and about as wide."""
+    cy = F.floor(F.col(lat) / cell_deg)
+    return cy, _cell_x(F.col(lon), cy, cell_deg)
+
+
+def covering_cells(probes: DataFrame, level_m: float, cell_deg: float) -> DataFrame:
     """Explode each probe to the grid cells covering its search box at one level."""
     s = F.least(F.col("radius_m"), F.lit(level_m))
     d = s / F.lit(EARTH_RADIUS_M) * (1 + 1e-9) + F.lit(1e-12)
@@ -123,38 +134,50 @@ def _probe_cells(probes: DataFrame, level_m: float, cell_deg: float) -> DataFram
     return rows.withColumn("cx", F.explode(xs)).drop("_lo", "_hi", "_wlo", "_whi")
 
 
-def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
-    """Exact per-probe nearest documents within each probe's own radius.
+def _first_level(cands: DataFrame, hits: int) -> float:
+    """Radius of the first level: about ``hits`` documents lie that near where there are any.
 
-    ``probes``: probe_id, lat, lon, radius_m, hits (non-null).  ``cands``: doc_id,
-    lat, lon (non-null).  Returns probe_id, rank (1..), doc_id, distance_m for up to
-    ``hits`` matches per probe, nearest first, ties by doc_id.
+    It shrinks as documents get denser, so the pairs compared grow with the data and
+    not with its square.
+    """
+    cell_deg = REFERENCE_LEVEL_M / METRES_PER_DEGREE
+    counts = cands.agg(F.count(F.lit(1)).alias("docs"),
+                       F.approx_count_distinct(F.struct(*cell_of("lat", "lon", cell_deg))).alias("cells")).first()
+    per_cell = max(counts["docs"], 1) / max(counts["cells"], 1)
+    return min(max(REFERENCE_LEVEL_M * math.sqrt(hits / per_cell), MIN_LEVEL_M), MAX_FIRST_LEVEL_M)
+
+
+def search_by_levels(probes: DataFrame, cands: DataFrame, accept: Column | None = None) -> DataFrame:
+    """The nearest documents of every probe, found on growing grid levels.
+
+    ``probes``: probe_id, lat, lon, radius_m, hits (non-null, at least 1).  ``cands``:
+    doc_id, lat, lon (non-null).  Ids may be of any type that can be ordered.  ``accept``
+    is a further condition on a pair; it may use distance_m and other columns of both
+    sides.  If documents have a ``slot``, only pairs whose probe holds it in its array
+    ``slots`` are compared.  Returns probe_id, rank (1..), doc_id, distance_m.
     """
-    spark = probes.sparkSession
-    probes = probes.select("probe_id", "lat", "lon", F.col("radius_m").cast("double"),
-                           F.col("hits").cast("int")).checkpoint()
+    keys = ["cy", "cx"] + (["slot"] if "slot" in cands.columns else [])
     limits = probes.agg(F.max("hits").alias("k"), F.max("radius_m").alias("r")).first()
-    empty = spark.createDataFrame([], "probe_id bigint, rank int, doc_id string, distance_m double")
-    if limits["k"] is None or limits["k"] <= 0:
-        return empty.select(F.col("probe_id").cast(probes.schema["probe_id"].dataType), "rank",
-                            "doc_id", "distance_m")
+    if limits["k"] is None:
+        schema = StructType([probes.schema["probe_id"], StructField("rank", IntegerType()), cands.schema["doc_id"],
+                             StructField("distance_m", DoubleType())])
+        return probes.sparkSession.createDataFrame([], schema)
     k = int(limits["k"])
-    probes = probes.where(F.col("hits") > 0)
-    cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), k).checkpoint()
     max_radius = min(float(limits["r"]), HALF_CIRCUMFERENCE_M)
-
+    level = _first_level(cands, k)
     results = []
     remaining = probes
-    level = FIRST_LEVEL_M
     while True:
         cell_deg = level / METRES_PER_DEGREE
-        cells = _probe_cells(remaining, level, cell_deg)
-        cy = F.floor(F.col("lat") / cell_deg)
-        docs = cands.select("doc_id", "lat", "lon", cy.alias("cy"),
-                            _cell_x(F.col("lon"), cy, cell_deg).alias("cx"))
-        pairs = (cells.join(docs.withColumnsRenamed({"lat": "dlat", "lon": "dlon"}), ["cy", "cx"])
+        cells = covering_cells(remaining, level, cell_deg)
+        if "slot" in keys:
+            cells = cells.withColumn("slot", F.explode("slots"))
+        docs = cands.withColumns(dict(zip(("cy", "cx"), cell_of("lat", "lon", cell_deg))))
+        pairs = (cells.join(docs.withColumnsRenamed({"lat": "dlat", "lon": "dlon"}), keys)
                  .withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon"))
                  .where(F.col("distance_m") <= F.col("search_m")))
+        if accept is not None:
+            pairs = pairs.where(accept)
         by_probe = Window.partitionBy("probe_id")
         # Keep each probe's nearest max(hits) pairs: with a literal bound the limit
         # is also applied per task before the shuffle, so a probe facing a dense
@@ -184,3 +207,22 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     for r in results[1:]:
         out = out.unionByName(r)
     return out
+
+
+def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
+    """Exact per-probe nearest documents within each probe's own radius.
+
+    ``probes``: probe_id, lat, lon, radius_m, hits (non-null).  ``cands``: doc_id,
+    lat, lon (non-null).  Returns probe_id, rank (1..), doc_id, distance_m for up to
+    ``hits`` matches per probe, nearest first, ties by doc_id.  Probes at the same point
+    are searched once, with the largest of their radii and limits.
+    """
+    probes = (probes.select("probe_id", F.struct("lat", "lon").alias("point"), F.col("radius_m").cast("double"),
+                            F.col("hits").cast("int")).where(F.col("hits") > 0).checkpoint())
+    points = (probes.groupBy("point").agg(F.max("radius_m").alias("radius_m"), F.max("hits").alias("hits"))
+              .select(F.col("point").alias("probe_id"), "point.lat", "point.lon", "radius_m", "hits").checkpoint())
+    most = points.agg(F.max("hits")).first()[0] or 1
+    cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), int(most)).checkpoint()
+    found = search_by_levels(points, cands).withColumnRenamed("probe_id", "point")
+    return (probes.join(found, "point").where((F.col("rank") <= F.col("hits")) & (F.col("distance_m") <= F.col("radius_m")))
+            .select("probe_id", "rank", "doc_id", "distance_m"))

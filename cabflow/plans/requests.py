@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cabflow.functions.geo import HALF_CIRCUMFERENCE_M
+from cabflow.operators.dispatch import assign_nearest_first
 from cabflow.operators.requests import (candidate_points, distinct_requests,
                                         search_probes, with_search_terms)
 from cabflow.operators.search import nearest_within_radius
+from cabflow.operators.sharing import best_partners
 from cabflow.plans.serving import current
 from cabflow.sources.tables import ride_requests
 
@@ -44,3 +46,16 @@ def unserved_requests(spark: SparkSession, folder: str) -> DataFrame:
     found = match_cars(probes.withColumn("hits", F.least("hits", F.lit(1))), current(spark, folder, "stream_cars"))
     return (probes.join(found.select(F.col("request_id").alias("probe_id")), "probe_id", "left_anti")
             .select(F.col("probe_id").alias("request_id"), "requested_at", "radius_m"))
+
+
+def assign_cars_to_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each request at most one current car and each car one request, nearest pairs first."""
+    requests = search_probes(ride_requests(spark, folder)).withColumnRenamed("probe_id", "request_id")
+    return assign_nearest_first(requests, candidate_points(current(spark, folder, "stream_cars")))
+
+
+def shared_ride_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """For each request with a start and a goal, the best other request to share a car with."""
+    located = distinct_requests(ride_requests(spark, folder)).dropna(
+        subset=["pickup_latitude", "pickup_longitude", "dropoff_latitude", "dropoff_longitude"])
+    return best_partners(located)

@@ -88,9 +88,9 @@ def test_enclosing_box_contains_circle():
 
 
 def test_polar_probe_covers_few_cells(spark):
-    from cabflow.operators.search import _probe_cells
+    from cabflow.operators.search import covering_cells
     probes = spark.createDataFrame([(1, 89.999, 10.0, 500.0, 1), (2, 0.0, 179.9999, 500.0, 1)],
                                    "probe_id bigint, lat double, lon double, radius_m double, hits int")
-    counts = {r.probe_id: r["count"] for r in _probe_cells(probes, 500.0, 500.0 / 111195.08)
+    counts = {r.probe_id: r["count"] for r in covering_cells(probes, 500.0, 500.0 / 111195.08)
               .groupBy("probe_id").count().collect()}
     assert counts[1] < 50 and counts[2] < 50
