@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor, GBTRegressor,
+                                   RandomForestRegressor)
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -22,6 +23,9 @@ FEATURES = ["pick_up_hour", "pickup_longitude", "pickup_latitude", "dropoff_long
 MAX_DEPTH = 12
 MAX_BINS = 25
 SEED = 0
+#: Trees and depth of the forest and of the boosted trees.
+FOREST_TREES, FOREST_DEPTH = 20, 10
+BOOSTED_TREES, BOOSTED_DEPTH = 20, 5
 #: Train share and seed of the validation split.
 TRAIN_WEIGHT = 0.6
 SPLIT_SEED = 0
@@ -48,25 +52,43 @@ def split(training: DataFrame, weight: float = TRAIN_WEIGHT, seed: int = SPLIT_S
     return training.select(F.when(draw < weight, "train").otherwise("test").alias("split"), "*")
 
 
-def regressor() -> DecisionTreeRegressor:
-    return DecisionTreeRegressor(featuresCol="_features", labelCol="label",
-                                 predictionCol="prediction", maxDepth=MAX_DEPTH,
-                                 maxBins=MAX_BINS, impurity="variance", seed=SEED)
+COLUMNS = {"featuresCol": "_features", "labelCol": "label", "predictionCol": "prediction"}
 
 
-def fit(rows: DataFrame, persist: bool = True) -> PipelineModel:
+def tree_regressor() -> DecisionTreeRegressor:
+    """The published tree: depth 12, 25 bins, variance impurity."""
+    return DecisionTreeRegressor(**COLUMNS, maxDepth=MAX_DEPTH, maxBins=MAX_BINS, impurity="variance", seed=SEED)
+
+
+def forest_regressor() -> RandomForestRegressor:
+    """The mean of trees that are each fitted on their own draw of the rows."""
+    return RandomForestRegressor(**COLUMNS, numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, maxBins=MAX_BINS,
+                                 featureSubsetStrategy="all", seed=SEED)
+
+
+def boosted_regressor() -> GBTRegressor:
+    """A sum of small trees, each fitted to the errors of those before it."""
+    return GBTRegressor(**COLUMNS, maxIter=BOOSTED_TREES, maxDepth=BOOSTED_DEPTH, maxBins=MAX_BINS, seed=SEED)
+
+
+#: Models to choose from, by name.
+CANDIDATES = {"tree": tree_regressor, "forest": forest_regressor, "boosted": boosted_regressor}
+
+
+def fit(rows: DataFrame, persist: bool = True, regressor=None) -> PipelineModel:
     """Fit the duration pipeline on rows holding the FEATURES columns and label.
 
     The input is persisted for the fit's passes and released afterwards, unless
-    ``persist`` is false because the caller already holds it persisted.
+    ``persist`` is false because the caller already holds it persisted.  ``regressor``
+    replaces the published tree.
     """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="_features")
+    stages = [VectorAssembler(inputCols=FEATURES, outputCol="_features"), regressor or tree_regressor()]
     data = rows.select(*FEATURES, "label")
     if not persist:
-        return Pipeline(stages=[assembler, regressor()]).fit(data)
+        return Pipeline(stages=stages).fit(data)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=[assembler, regressor()]).fit(data)
+        return Pipeline(stages=stages).fit(data)
     finally:
         data.unpersist()
 

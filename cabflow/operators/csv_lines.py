@@ -14,9 +14,6 @@ from cabflow.functions.rows import evaluate_once
 from cabflow.operators.trips import typed_field
 from cabflow.schemas import TEXT_COLUMNS, TRIP_COLUMNS
 
-#: The header line of a trip CSV file.
-TRIP_HEADER = ",".join(TRIP_COLUMNS)
-
 #: Most fields that a line is split into.
 MAX_FIELDS = 1_000_000
 
@@ -46,8 +43,7 @@ def split_fields(text: Column, columns: list[str]) -> Column:
     return F.when((F.octet_length(text) < MAX_FIELDS) | (commas < MAX_FIELDS), fields).otherwise(unsplit)
 
 
-def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,
-                   header: str = TRIP_HEADER) -> DataFrame:
+def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS) -> DataFrame:
     """One row per non-blank line after each file's header.
 
     Output: file_name, line_no, status ('ok' or 'quarantined'), reason (null when
@@ -55,16 +51,20 @@ def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,
     return) and the typed columns (all null when quarantined).
     """
     text = clean_line(F.col("line"), F.col("line_no"))
-    lines = (lines.select("file_name", "line_no", text.alias("line"))
-             .where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^\s*$")))
-    staged = evaluate_once(lines, ["file_name", "line_no", "line"], {"_f": split_fields(F.col("line"), columns)})
+    lines = lines.select("file_name", "line_no", text.alias("line"))
+    # One row per file; adaptive execution decides whether to broadcast it.
+    headers = (lines.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("_header"))
+               .dropDuplicates(["file_name"]))
+    lines = (lines.where((F.col("line_no") != 1) & ~F.col("line").rlike(r"^\s*$")).join(headers, "file_name", "left")
+             .withColumn("_is_header", F.col("line").eqNullSafe(F.col("_header"))))
+    staged = evaluate_once(lines, ["file_name", "line_no", "line", "_is_header"], {"_f": split_fields(F.col("line"), columns)})
     typed = {c: typed_field(c, F.col("_f")[c]) for c in columns}
     bad_value = F.lit(False)
     for c in columns:
         if c not in TEXT_COLUMNS:
             given = F.coalesce(F.regexp_replace(F.col("_f")[c], r"^\s+|\s+$", "") != "", F.lit(False))
             bad_value = bad_value | (given & typed[c].isNull())
-    reason = (F.when(F.col("line") == header, F.lit("header"))
+    reason = (F.when(F.col("_is_header"), F.lit("header"))
               .when(F.col("_f._other_count").isNotNull(), F.lit("field_count"))
               .when(bad_value, F.lit("unparseable")))
     classified = staged.withColumn("reason", reason)
@@ -72,5 +72,5 @@ def classify_lines(lines: DataFrame, columns: list[str] = TRIP_COLUMNS,
     return classified.select(
         "file_name", "line_no",
         F.when(ok, F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
-        "reason", "line",
+        "reason", F.when(~ok, F.col("line")).alias("line"),
         *[F.when(ok, typed[c]).alias(c) for c in columns])

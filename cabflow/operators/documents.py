@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cabflow.functions.time import epoch_millis
-from cabflow.schemas import DOCUMENT_SCHEMA, SERVING_TABLE_COLUMNS
+from cabflow.schemas import DOCUMENT_SCHEMA, PREDICTION_FIELDS, SERVING_TABLE_COLUMNS
 
 DOCUMENT_COLUMNS = [f.name for f in DOCUMENT_SCHEMA.fields]
 
@@ -69,7 +69,7 @@ def trip_documents_from_events(events: DataFrame) -> DataFrame:
 
 def conform(docs: DataFrame, table: str, with_meta: bool = True) -> DataFrame:
     """Give documents exactly the declared columns and types of a serving table."""
-    fields = {f.name: f.dataType for f in DOCUMENT_SCHEMA.fields}
+    fields = {f.name: f.dataType for f in [*DOCUMENT_SCHEMA.fields, *PREDICTION_FIELDS]}
     cols = (["topic"] if with_meta else []) + SERVING_TABLE_COLUMNS[table] + (["version"] if with_meta else [])
     return docs.select(*[(F.col(c) if c in docs.columns else F.lit(None)).cast(fields[c]).alias(c)
                          for c in cols])

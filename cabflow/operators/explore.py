@@ -131,4 +131,4 @@ def fare_stats(typed: DataFrame) -> DataFrame:
     return (typed.groupBy(payment_code().alias("payment"))
             .agg(F.count(F.lit(1)).alias("trips"), F.avg(fare).alias("mean_fare"),
                  F.avg(tip).alias("mean_tip"),
-                 F.try_divide(F.sum(tip), F.sum(total)).alias("tip_share")))
+                 F.try_divide(F.sum(F.when(total.isNotNull(), tip)), F.sum(F.when(tip.isNotNull(), total))).alias("tip_share")))

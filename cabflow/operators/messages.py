@@ -1,9 +1,9 @@
 """Trip event messages: decoding, stream cleaning rules, routing and encoding.
 
-A message value is parsed once into a variant, and every key is read from it
-by path, so numbers keep the exact text they were written with, quoted and
-bare numbers read alike, key order does not matter and extra keys cost
-nothing.  A value that is not one complete JSON object is marked malformed.
+All keys are read as text.  Bare numbers are quoted first, so they keep the exact text
+they were written with and read like quoted ones.  Key order does not matter, extra keys
+are ignored, and of a repeated key the last value counts.  A value that is not one
+complete JSON object is marked malformed.
 """
 
 from __future__ import annotations
@@ -25,6 +25,13 @@ DEFAULT_ROUTES = {"cars": "stream_cars", "users": "stream_users"}
 #: Reasons a message is rejected, in the order they are checked.
 REJECT_REASONS = ["malformed", "no_timestamp", "no_pickup", "outside_box"]
 
+#: What comes before a bare number in JSON (whole texts and anything but a number), and the number.
+BEFORE_NUMBER = r'''\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\-0-9]++)*+)'''
+NUMBER = r"(-?[0-9][0-9.eE+\-]*+)"
+
+#: Strict JSON, as producers must write it.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 #: Text put after a value before it is parsed, to see where the value ends.
 END_MARK = "end of value"
 
@@ -33,21 +40,20 @@ CLEAN_EVENT_FIELDS = ["timestamp", "trip_distance", "pickup_longitude", "pickup_
                       "dropoff_longitude", "dropoff_latitude"]
 
 
-def raw_fields(value: Column | str = "value", keys: list[str] = EVENT_KEYS) -> dict[str, Column]:
-    """Each key of a JSON object value as text, plus ``_object``: whether it is one complete object.
+def with_raw_fields(envelopes: DataFrame, keep: list[str], keys: list[str] = EVENT_KEYS) -> DataFrame:
+    """Each key of the JSON object in ``value`` as text, plus ``_object``: whether it is one complete object.
 
-    The value is parsed as the first of two array elements.  Anything that follows the
+    The value is checked as the first of two array elements.  Anything that follows the
     object then makes the array invalid or longer.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(F.concat(F.lit("["), v, F.lit(f',"{END_MARK}"]')))
-    is_object = F.coalesce((F.try_variant_get(parsed, "$[1]", "string") == END_MARK)
-                           & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    v = F.col("value")
+    pair = F.from_json(F.concat(F.lit("["), v, F.lit(f',"{END_MARK}"]')), "array<string>", JSON_OPTIONS)
+    is_object = F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == END_MARK)
                            & F.ltrim(v, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
-    out = {"_object": is_object}
-    for k in keys:
-        out[k] = F.when(is_object, F.try_variant_get(parsed, f"$[0].{k}", "string"))
-    return out
+    checked = evaluate_once(envelopes, list(dict.fromkeys([*keep, "value"])), {"_object": is_object})
+    quoted = F.regexp_replace(F.when(F.col("_object"), v), BEFORE_NUMBER + NUMBER, '$1"$2"')
+    texts = F.from_json(quoted, ", ".join(f"`{k}` string" for k in keys), JSON_OPTIONS)
+    return evaluate_once(checked, [*keep, "_object"], {"_texts": texts}).select(*keep, "_object", *[F.col("_texts")[k].alias(k) for k in keys])
 
 
 def decoded_field(name: str, text: Column) -> Column:
@@ -73,7 +79,7 @@ def decode(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else [c for c in ("topic", "partition", "offset", "log_time")
                                           if c in envelopes.columns]
-    texts = evaluate_once(envelopes, keep, raw_fields())
+    texts = with_raw_fields(envelopes, keep)
     return texts.select(*keep, (~F.col("_object")).alias("malformed"),
                         *[decoded_field(k, F.col(k)).alias(k) for k in EVENT_KEYS])
 

@@ -141,8 +141,8 @@ def _first_level(cands: DataFrame, hits: int) -> float:
     not with its square.
     """
     cell_deg = REFERENCE_LEVEL_M / METRES_PER_DEGREE
-    counts = cands.agg(F.count(F.lit(1)).alias("docs"),
-                       F.approx_count_distinct(F.struct(*cell_of("lat", "lon", cell_deg))).alias("cells")).first()
+    cells = [*cell_of("lat", "lon", cell_deg), *(["slot"] if "slot" in cands.columns else [])]
+    counts = cands.agg(F.count(F.lit(1)).alias("docs"), F.approx_count_distinct(F.struct(*cells)).alias("cells")).first()
     per_cell = max(counts["docs"], 1) / max(counts["cells"], 1)
     return min(max(REFERENCE_LEVEL_M * math.sqrt(hits / per_cell), MIN_LEVEL_M), MAX_FIRST_LEVEL_M)
 

@@ -7,10 +7,12 @@ and every summary is a single map-side-combined aggregation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cabflow.functions.geo import haversine_m
-from cabflow.operators import explore
+from cabflow.operators import city, explore
 from cabflow.operators.csv_lines import classify_lines
 from cabflow.operators.trips import (clean_trips, cleaning_funnel, repeated_rows,
                                      type_trips, typed_columns)
@@ -140,20 +142,33 @@ def r2_hour_baseline(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(sst > 0, 1 - sse / sst).alias("r2"))
 
 
+def ingest_lines(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Type raw CSV lines and write two tables below ``out``.
+
+    The typed rows are the table ``lines/status=ok``; the rejected lines, with their reason
+    and raw text, are the table ``quarantine``.  Both keep file_name and line_no.  Returns both.
+    """
+    spark = lines.sparkSession
+    # One pass parses all lines; only the few rejected ones are copied to their own table.
+    classify_lines(lines).write.partitionBy("status").parquet(f"{out}/lines")
+    found = spark.read.parquet(f"{out}/lines")
+    (found.where(F.col("status") == "quarantined").select("file_name", "line_no", "reason", "line")
+     .write.parquet(f"{out}/quarantine"))
+    trips = found.where(F.col("status") == "ok").select("file_name", "line_no", *TRIP_COLUMNS)
+    return trips, spark.read.parquet(f"{out}/quarantine")
+
+
 def history_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient scan of raw trip CSV lines with the explicit trip schema.
 
-    One pass writes one table partitioned by status: ``status=ok`` holds the typed
-    rows, ``status=quarantined`` the rejected lines with their reason and raw text,
-    so each part is its own table and nothing is cached.  Returns every classified
-    line: file_name, line_no, status, reason and the typed columns.
+    Typed rows and quarantined lines go to a table each.  Returns every classified line:
+    file_name, line_no, status, reason and the typed columns.
     """
-    out = run_dir(spark, "history_csv_ingest", folder)
-    classified = classify_lines(history_lines(spark, folder))
-    keep_text = F.when(F.col("status") == "quarantined", F.col("line"))
-    classified.withColumn("line", keep_text).write.partitionBy("status").parquet(f"{out}/lines")
-    lines = spark.read.parquet(f"{out}/lines")
-    return lines.select("file_name", "line_no", "status", "reason", *TRIP_COLUMNS)
+    trips, bad = ingest_lines(history_lines(spark, folder), run_dir(spark, "history_csv_ingest", folder))
+    trips = trips.withColumns({"status": F.lit("ok"), "reason": F.lit(None).cast("string")})
+    bad = bad.withColumn("status", F.lit("quarantined"))
+    return trips.unionByName(bad.drop("line"), allowMissingColumns=True).select(
+        "file_name", "line_no", "status", "reason", *TRIP_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,3 +181,21 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def fare_stats_by_payment(spark: SparkSession, folder: str) -> DataFrame:
     """Money per payment type over all typed rows, with spellings of one code merged."""
     return explore.fare_stats(typed_trips(spark, folder))
+
+
+def forecast_cell_demand(spark: SparkSession, folder: str, start: str = "2013-06-24 00:00:00") -> DataFrame:
+    """Expected pickups per cell and hour of the week from ``start``, beside those that occurred."""
+    return city.weekly_forecast(clean_history(spark, folder, keep=["pickup_datetime"]), start)
+
+
+def adaptive_map_tiles(spark: SparkSession, folder: str, limit: int = 1000) -> DataFrame:
+    """Map of clean pickups in square tiles that split only where they hold more than ``limit``."""
+    return city.map_tiles(clean_history(spark, folder), limit)
+
+
+def travel_minutes_from_point(spark: SparkSession, folder: str, lat: float = 40.74861, lon: float = -73.98441,
+                              min_trips: int = 5) -> DataFrame:
+    """Minutes from the cell of one point to every other cell, chaining the mean times of taxi trips."""
+    def cell(x: float) -> int:
+        return math.floor(round(x * 1_000_000) / 10_000)
+    return city.travel_minutes(od_cell_flows(spark, folder), cell(lat), cell(lon), min_trips)

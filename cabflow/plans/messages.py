@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cabflow.functions.text import format_event_time
 from cabflow.operators import messages as M
+from cabflow.operators.numbering import numbered
 from cabflow.operators.trips import type_trips
 from cabflow.plans.serving import hour_start
-from cabflow.session import run_dir
+from cabflow.session import job_dir, run_dir
 from cabflow.sources import topics
+from cabflow.sources.serving import path_exists, write_once
 from cabflow.sources.tables import read_table, topic_messages
 
 #: Input topics of the live producer.
@@ -124,3 +126,25 @@ def replay_history_to_topics(spark: SparkSession, folder: str, clock: str | None
     out = f"{run_dir(spark, 'replay_history', folder)}/topics"
     topics.write_messages(events, out)
     return topics.read_messages(spark, out)
+
+
+def number_trip_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every clean trip event its document id in order of arrival: 1, 2, 3 and so on over both topics.
+
+    Each run numbers the events that arrived after those numbered before, and goes on after
+    the last id given.  Returns the ids of all runs.
+    """
+    ids = f"{job_dir(spark, 'number_trip_documents', folder)}/ids"
+    arrival = ["log_time", "target_topic", "partition", "offset"]
+    events = classified_messages(spark, folder).where(F.col("reason").isNull()).select(*arrival)
+    last = None
+    if path_exists(spark, ids):
+        spark.catalog.refreshByPath(ids)
+        last = spark.read.parquet(ids).agg(F.max("number").alias("n"), F.max(F.struct(*arrival)).alias("at")).first()
+        given = [F.lit(last["at"][c]).cast(events.schema[c].dataType).alias(c) for c in arrival]
+        events = events.where(F.struct(*arrival) > F.struct(*given))
+    if last is None or not events.isEmpty():
+        first = last["n"] + 1 if last else 1
+        write_once(numbered(events, arrival, first=first), f"{ids}/first={first}")
+        spark.catalog.refreshByPath(ids)
+    return spark.read.parquet(ids).select("target_topic", "partition", "offset", F.col("number").cast("string").alias("doc_id"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cabflow.functions.geo import MILE_M, equirectangular_m, haversine_m
 from cabflow.operators import documents as D
+from cabflow.operators.arrange import file_extents, write_by_place
 from cabflow.operators.explore import with_cells
 from cabflow.operators.requests import distinct_requests
 from cabflow.operators.search import nearest_k, within_radius
-from cabflow.session import job_dir, table_path
+from cabflow.session import job_dir, run_dir, table_path
 from cabflow.sources import serving
 from cabflow.sources.tables import ride_requests, trip_documents
 
@@ -132,3 +133,17 @@ def cell_supply_demand(spark: SparkSession, folder: str) -> DataFrame:
         "cell_y", "cell_x", F.lit(0).alias("r"), F.lit(1).alias("c"))
     return (demand.unionByName(supply).groupBy("cell_y", "cell_x")
             .agg(F.sum("r").cast("bigint").alias("requests"), F.sum("c").cast("bigint").alias("cars")))
+
+
+def arrange_documents_by_place(spark: SparkSession, folder: str, topic: str = "stream_cars", files: int = 64) -> DataFrame:
+    """Write one serving table's current documents to files of neighbouring documents; returns each file's extent.
+
+    ``operators.arrange.search_arranged`` then searches the table through these extents.
+    """
+    out = run_dir(spark, "arrange_documents", folder)
+    docs = D.conform(current(spark, folder, topic), topic, with_meta=False)
+    docs.write.parquet(f"{out}/current")
+    write_by_place(spark.read.parquet(f"{out}/current"), out, files)
+    extents = file_extents(spark, out)
+    extents.write.parquet(f"{out}/extents")
+    return spark.read.parquet(f"{out}/extents")

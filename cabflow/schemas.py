@@ -69,12 +69,19 @@ DOCUMENT_SCHEMA = T.StructType([
     T.StructField("user_name", T.StringType()),
 ])
 
-#: Declared columns of each trip serving table (besides topic and version).
+#: Fields that only prediction documents have.
+PREDICTION_FIELDS = [T.StructField("predicted_timedelta", T.FloatType()), T.StructField("@hour", T.IntegerType())]
+
+#: Serving tables that clean trip events go to.
+TRIP_TABLES = ["stream_cars", "stream_users"]
+
+#: Declared columns of each serving table (besides topic and version).
 SERVING_TABLE_COLUMNS = {
     "stream_cars": ["doc_id", "doc_type", "pick_location", "drop_location", "trip_distance",
                     "timestamp", "seat_available"],
     "stream_users": ["doc_id", "doc_type", "pick_location", "drop_location", "trip_distance",
                      "timestamp", "user_name"],
+    "predictions": ["doc_id", "doc_type", "pick_location", "drop_location", "predicted_timedelta", "@hour"],
 }
 
 #: Rider requests.

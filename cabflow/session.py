@@ -27,6 +27,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+#: Empty file that marks a run folder as complete.
+COMPLETE = "_COMPLETE"
+
 
 def build_session(master: str | None = None, app_name: str = "cabflow",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -80,17 +83,27 @@ def run_dir(spark: SparkSession, job: str, folder: str) -> str:
     return f"{job_dir(spark, job, folder)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path object for ``path`` and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def mark_complete(spark: SparkSession, run: str) -> None:
+    """Note that everything in a run folder has been written; readers skip runs without this note."""
+    path, fs = _file_system(spark, f"{run}/{COMPLETE}")
+    fs.create(path, True).close()
+
+
 def latest_run(spark: SparkSession, job: str, folder: str) -> str | None:
-    """The newest run folder of a job for an input folder, or None."""
+    """The newest complete run folder of a job for an input folder, or None."""
     base = job_dir(spark, job, folder)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = _file_system(spark, base)
     if not fs.exists(path):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
-                   if st.getPath().getName().startswith("run-"))
-    return f"{base}/{names[-1]}" if names else None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(path)
+                    if st.getPath().getName().startswith("run-")), reverse=True)
+    return next((f"{base}/{n}" for n in names if fs.exists(_file_system(spark, f"{base}/{n}/{COMPLETE}")[0])), None)
 
 
 def table_path(folder: str, name: str) -> str:
