@@ -181,3 +181,14 @@ SELECT CASE upper(payment_type) WHEN 'CASH' THEN 'CSH' WHEN 'CREDIT' THEN 'CRD'
        CASE WHEN sum(CAST(total_amount AS DOUBLE)) = 0 THEN NULL
             ELSE sum(CAST(tip_amount AS DOUBLE)) / sum(CAST(total_amount AS DOUBLE)) END AS tip_share
 FROM typed GROUP BY 1"""
+
+ADAPTIVE_MAP_TILES_SQL = _TIMED_SQL + """, points AS (
+  SELECT CAST(round(pickup_latitude * 1000000) AS BIGINT) - 40000000 AS y,
+         CAST(round(pickup_longitude * 1000000) AS BIGINT) + 74000000 AS x, time_delta FROM clean
+), tiles AS (
+  SELECT level, y >> (20 - level) AS tile_y, x >> (20 - level) AS tile_x, count(*) AS trips, avg(time_delta) AS mean_minutes
+  FROM points, (SELECT CAST(range AS INTEGER) AS level FROM range(21)) GROUP BY ALL
+)
+SELECT t.* FROM tiles t LEFT JOIN tiles p
+  ON p.level = t.level - 1 AND p.tile_y = t.tile_y >> 1 AND p.tile_x = t.tile_x >> 1
+WHERE (t.trips <= 1000 OR t.level = 20) AND (t.level = 0 OR p.trips > 1000)"""

@@ -156,3 +156,22 @@ SELECT topic, time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start,
        count(*) AS messages, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
        count(*) FILTER (WHERE reason IS NOT NULL) / count(*) AS reject_share
 FROM classified GROUP BY 1, 2, 3"""
+
+NUMBER_TRIP_DOCUMENTS_SQL = _DECODED_SQL + """
+SELECT target_topic, "partition", "offset",
+       CAST(row_number() OVER (ORDER BY log_time, target_topic, "partition", "offset") AS VARCHAR) AS doc_id
+FROM classified WHERE reason IS NULL"""
+
+STREAM_PICKUP_SPELLS_SQL = _DECODED_SQL + """, events AS (
+  SELECT target_topic, CAST(floor(round(pickup_latitude * 1000000) / 10000) AS INTEGER) AS cell_y,
+         CAST(floor(round(pickup_longitude * 1000000) / 10000) AS INTEGER) AS cell_x, timestamp
+  FROM classified WHERE reason IS NULL
+), marked AS (
+  SELECT *, coalesce(timestamp - lag(timestamp) OVER w >= INTERVAL 10 MINUTE, true) AS fresh
+  FROM events WINDOW w AS (PARTITION BY target_topic, cell_y, cell_x ORDER BY timestamp)
+), spells AS (
+  SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY target_topic, cell_y, cell_x ORDER BY timestamp
+                                              ROWS UNBOUNDED PRECEDING) AS spell FROM marked
+)
+SELECT target_topic, cell_y, cell_x, min(timestamp) AS spell_start, max(timestamp) AS spell_end, count(*) AS events
+FROM spells GROUP BY target_topic, cell_y, cell_x, spell"""

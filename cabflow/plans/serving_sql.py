@@ -130,3 +130,33 @@ CELL_SUPPLY_DEMAND_SQL = _CURRENT_SQL + """, req AS (
   FROM cur WHERE topic = 'stream_cars' AND pick_location.lat IS NOT NULL AND pick_location.lon IS NOT NULL
 )
 SELECT cell_y, cell_x, sum(r) AS requests, sum(c) AS cars FROM cells GROUP BY 1, 2"""
+
+STREAM_DASHBOARD_TOTALS_SQL = """
+WITH newest AS (
+  SELECT * FROM (SELECT DISTINCT * FROM trip_documents)
+  QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY version DESC) = 1
+)
+SELECT topic, date_trunc('hour', timestamp) AS hour_start,
+       CAST(floor(round(pick_location.lat * 1000000) / 10000) AS INTEGER) AS cell_y,
+       CAST(floor(round(pick_location.lon * 1000000) / 10000) AS INTEGER) AS cell_x,
+       count(*) AS documents, count(trip_distance) AS distance_count, sum(trip_distance) AS distance_sum
+FROM newest GROUP BY ALL"""
+
+SHARED_RIDE_PARTNERS_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_id, requested_at, pickup_latitude AS a, pickup_longitude AS b,
+         dropoff_latitude AS c, dropoff_longitude AS d FROM ride_requests
+  WHERE pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL
+    AND dropoff_latitude IS NOT NULL AND dropoff_longitude IS NOT NULL
+), pairs AS (
+  SELECT x.request_id, y.request_id AS partner_id,
+    2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians(y.a - x.a) / 2), 2)
+      + cos(radians(x.a)) * cos(radians(y.a)) * pow(sin(radians(y.b - x.b) / 2), 2)))) AS pickup_m,
+    2 * 6371008.8 * asin(least(1.0, sqrt(pow(sin(radians(y.c - x.c) / 2), 2)
+      + cos(radians(x.c)) * cos(radians(y.c)) * pow(sin(radians(y.d - x.d) / 2), 2)))) AS dropoff_m
+  FROM r x JOIN r y ON x.request_id <> y.request_id
+   AND y.requested_at BETWEEN x.requested_at - INTERVAL 30 MINUTE AND x.requested_at + INTERVAL 30 MINUTE
+)
+SELECT request_id, partner_id, pickup_m, dropoff_m FROM pairs
+WHERE pickup_m <= 1609.344 AND dropoff_m <= 1609.344
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY pickup_m + dropoff_m, partner_id) = 1"""

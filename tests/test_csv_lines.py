@@ -10,8 +10,11 @@ import re
 import pandas as pd
 import pytest
 
-from cabflow.operators.csv_lines import TRIP_HEADER, classify_lines
+from cabflow.operators.csv_lines import classify_lines
 from cabflow.schemas import MONEY_COLUMNS, TEXT_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
+from cabflow.sources.trip_csv import read_lines
+
+TRIP_HEADER = ",".join(TRIP_COLUMNS)
 
 DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
@@ -110,3 +113,53 @@ def test_ingest_counts_every_non_blank_line(spark, odd):
     assert counts["ok"] + counts["quarantined"] == len(body)
     assert ingested.where("status = 'quarantined' AND vendor_id IS NOT NULL").count() == 0
     assert ingested.where("status = 'ok' AND reason IS NOT NULL").count() == 0
+
+
+def test_header_is_each_files_own_first_line(spark):
+    # Made-up files for the test: one with quoted column names, which it repeats.
+    quoted = ",".join(f'"{c}"' for c in TRIP_COLUMNS)
+    lines = [("a.csv", 1, quoted), ("a.csv", 2, quoted + "\r"), ("b.csv", 1, TRIP_HEADER), ("b.csv", 2, quoted), ("b.csv", 3, TRIP_HEADER)]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    got = {(r.file_name, r.line_no): r.reason for r in classify_lines(df).collect()}
+    assert got == {("a.csv", 2): "header", ("b.csv", 2): "unparseable", ("b.csv", 3): "header"}
+
+
+def write_files(folder, texts):
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(text)
+
+
+def test_lines_of_files_are_numbered_across_blocks(spark, scratch):
+    # Made-up files for the test: mixed line ends, no last line end, an empty file.
+    texts = {"a.csv": b"".join(b"line %d%s" % (i, b"\r\n" if i % 3 else b"\n") for i in range(1, 3001)),
+             "b.csv": b"one\n\nthree", "c.csv": b""}
+    write_files(scratch, texts)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = {(r.file_name, r.line_no): r.line for r in read_lines(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {("a.csv", i): f"line {i}" + ("\r" if i % 3 else "") for i in range(1, 3001)}
+    want |= {("b.csv", 1): "one", ("b.csv", 2): "", ("b.csv", 3): "three"}
+    assert got == want
+
+
+def test_predictions_from_files_equal_those_of_their_good_lines(spark, small, scratch):
+    from cabflow.operators.trips import clean_trips
+    from cabflow.plans.models import predict_from_csv_files
+    lines = pd.read_parquet(f"{small}/history_lines.parquet").sort_values(["file_name", "line_no"])
+    texts = {name: "\n".join(part.line).encode() for name, part in lines.groupby("file_name")}
+    # An open quote, made up for the test, ends with its line.
+    first = min(texts)
+    texts[first] += b'\n"open,quote\n'
+    write_files(scratch, texts)
+    got = predict_from_csv_files(spark, scratch)
+    ok = classify_lines(spark.read.parquet(f"{small}/history_lines.parquet")).where("status = 'ok'")
+    clean = clean_trips(ok)
+    columns = ["pick_up_hour", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"]
+    assert got.select(columns).exceptAll(clean.select(columns)).count() == 0
+    assert clean.select(columns).exceptAll(got.select(columns)).count() == 0
+    mean = got.agg({"prediction_mins": "avg"}).first()[0]
+    assert got.count() > 0 and abs(mean - clean.agg({"time_delta": "avg"}).first()[0]) < 1e-4 * mean

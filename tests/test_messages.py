@@ -63,6 +63,16 @@ def test_a_value_is_one_complete_object(spark):
     assert [r.vendor_id for r in rows] == [None] * 4 + ["VTS"] * 2
 
 
+def test_numbers_keep_their_text_and_repeated_keys_are_read(spark):
+    # Made-up messages for the test: numbers in unusual forms, digits inside texts, a repeated key.
+    values = ['{"rate_code":1.50,"vendor_id":1e2,"payment_type":"CRD 1, -2","trip_distance": -0.50}',
+              '{"rate_code":1,"rate_code":"2","vendor_id":"a\\\\","trip_distance":7}', '{"rate_code":01}', '{"rate_code":1.}']
+    rows = decode(envelopes(spark, values)).orderBy("offset").collect()
+    assert [r.malformed for r in rows] == [False, False, True, True]
+    assert (rows[0].rate_code, rows[0].vendor_id, rows[0].payment_type, rows[0].trip_distance) == ("1.50", "1e2", "CRD 1, -2", -0.5)
+    assert (rows[1].rate_code, rows[1].vendor_id, rows[1].trip_distance) == ("2", "a\\", 7.0)
+
+
 def test_replayed_history_decodes_to_the_typed_rows(spark, small):
     typed = type_trips(spark.read.parquet(f"{small}/trip_history.parquet"))
     events = replay_events(typed, F.lit("2016-10-03 12:00:00.250").cast("timestamp_ntz"))
@@ -91,3 +101,25 @@ def test_replay_topics_are_stable_across_layouts(spark, small):
         assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_preview_shows_the_first_messages_of_each_topic(spark, small):
+    from cabflow.plans.messages import preview_topic
+    log = spark.read.parquet(f"{small}/topic_messages.parquet")
+    first = {t: sorted((r.partition, r.offset) for r in log.where(F.col("topic") == t).collect())[:5] for t in ("cars", "users")}
+    shown = preview_topic(spark, small)
+    assert {(r.topic, r.partition, r.offset) for r in shown.collect()} == {(t, *p) for t, ps in first.items() for p in ps}
+    decoded = decode(log, keep=["topic", "partition", "offset"])
+    assert shown.exceptAll(decoded).count() == 0
+
+
+def test_ids_go_on_in_a_later_run(spark, small, scratch):
+    from cabflow.plans.messages import number_trip_documents
+    log = spark.read.parquet(f"{small}/topic_messages.parquet").toPandas().sort_values(["log_time", "topic", "partition", "offset"])
+    half = len(log) // 2
+    spark.createDataFrame(log[:half], ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic_messages.parquet")
+    early = {tuple(r) for r in number_trip_documents(spark, scratch).collect()}
+    spark.createDataFrame(log[half:], ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/topic_messages.parquet")
+    both = {tuple(r) for r in number_trip_documents(spark, scratch).collect()}
+    assert early < both == {tuple(r) for r in number_trip_documents(spark, small).collect()}
+    assert sorted(int(r[3]) for r in both) == list(range(1, len(both) + 1))

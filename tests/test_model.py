@@ -70,3 +70,57 @@ def test_published_predictions_can_be_searched(spark, small):
     assert again.select("doc_id", "pick_location").exceptAll(docs.select("doc_id", "pick_location")).count() == 0
     near = nearest_k(within_radius(docs, 40.752731, -73.977602, 1000.0), 3)
     assert near.join(docs, "doc_id").where("predicted_timedelta > 0").count() == 3
+
+
+def test_chosen_model_gives_its_score_again(spark, small):
+    from cabflow.session import latest_run
+    rows = models.select_duration_model(spark, small).collect()
+    chosen = [r for r in rows if r.chosen]
+    assert {r.model for r in rows} == {"tree", "forest", "boosted"} and len(chosen) == 1
+    assert chosen[0].r2_test == max(r.r2_test for r in rows)
+    run = latest_run(spark, "select_duration_model", small)
+    test = D.feature_columns(spark.read.parquet(f"{run}/split").where("split = 'test'"))
+    again = D.predict(D.load(f"{run}/model"), test).agg(D.r2().alias("r2")).first().r2
+    assert abs(again - chosen[0].r2_test) < 1e-9
+
+
+def test_half_written_runs_disturb_no_reader(spark, small):
+    from cabflow.session import run_dir
+    published = models.history_batch_predictions(spark, small)
+    path = models.saved_model_path(spark, small)
+    for job in (models.MODEL_JOB, models.PREDICTION_JOB):
+        # Made up for the test: runs that have started and not ended.
+        spark.range(1).write.parquet(run_dir(spark, job, small).replace("/run-", "/run-9") + "/model/metadata")
+    assert models.saved_model_path(spark, small) == path
+    assert models.current_predictions(spark, small).count() == published.count()
+
+
+def test_predicted_trips_near_a_point_carry_their_prediction(spark, small):
+    published = models.history_batch_predictions(spark, small)
+    found = models.search_predicted_trips(spark, small, 40.752731, -73.977602, 2000.0)
+    near = within_radius(published.selectExpr("*", "struct(pickup_latitude as lat, pickup_longitude as lon) as pick_location"),
+                         40.752731, -73.977602, 2000.0)
+    columns = ["pick_up_hour", "prediction_mins", "distance_m"]
+    assert found.count() > 0
+    assert found.select(columns).exceptAll(near.select(columns)).count() == near.select(columns).exceptAll(found.select(columns)).count() == 0
+
+
+def test_summaries_by_hour_equal_their_rows(spark, small):
+    hours = {r.pick_up_hour: r for r in models.predicted_minutes_by_hour(spark, small).collect()}
+    rows = models.history_batch_predictions(spark, small).toPandas()
+    for hour, part in rows.groupby("pick_up_hour"):
+        got = hours[hour]
+        assert got.trips == len(part) and abs(got.mean_minutes - part.prediction_mins.astype(float).mean()) < 1e-6
+        assert (got.min_minutes, got.max_minutes) == (part.prediction_mins.min(), part.prediction_mins.max())
+    errors = models.validation_error_by_hour(spark, small).collect()
+    assert sum(r.rows for r in errors) > 0 and all(r.mae >= 0 and (r.r2 is None or r.r2 <= 1) for r in errors)
+
+
+def test_scored_events_have_the_saved_models_minutes(spark, small):
+    from cabflow.streaming import jobs as streams
+    scored = streams.stream_score_clean_events(spark, small)
+    events = streams.stream_clean_topics(spark, small).dropna(subset=["dropoff_latitude", "dropoff_longitude"])
+    model = streams.chosen_model(spark, small, streams.job_dir(spark, "stream_score_clean_events", small))
+    want = D.predict(model, events.selectExpr("*", "hour(timestamp) as pick_up_hour")).selectExpr(
+        "target_topic", "partition", "offset", "pick_up_hour", "prediction as predicted_minutes")
+    assert scored.count() > 0 and scored.exceptAll(want).count() == want.exceptAll(scored).count() == 0
