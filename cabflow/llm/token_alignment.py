@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ PIECE = 600
 #: Text bytes tokenized at once inside a task.
 BLOCK = 1 << 18
 
+#: How a byte-level BPE divides text before it merges bytes.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 ALIGNED = {"n_a": "bigint", "n_b": "bigint", "n_groups": "bigint", "n_links": "bigint", "groups_sha256": "string", "links": "binary"}
 
 
@@ -105,56 +109,83 @@ def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, bounds_a: np.ndarr
     return tuple(both[:, np.argsort(both[0], kind="stable")])
 
 
-def _ends(ids: list[list[int]], size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offset of each token's end in its piece, and the n + 1 bounds of the pieces."""
+def _ends(ids: list[list[int]], size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids, the byte offset of each token's end in its piece, and the n + 1 bounds of the pieces."""
     bounds = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int64)
-    total = np.concatenate(([0], np.cumsum(size[np.concatenate([np.array(x, np.int64) for x in ids])])))
-    return total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds)), bounds
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, int(bounds[-1]))
+    total = np.concatenate(([0], np.cumsum(size[flat])))
+    return flat, total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds)), bounds
+
+
+#: The five decimal digits of every token id, with 0 in place of leading zeros.
+_DIGITS = np.array([list(str(i).rjust(5, "\0").encode()) for i in range(100_000)], np.uint8)
+
+
+def write_groups(a: np.ndarray, b: np.ndarray, place_a: np.ndarray, place_b: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """All groups as text, ``a1,a2|b1;`` and so on, and the offset at which each ends.
+
+    Every token must belong to a group, so the last tokens of both sides are linked.
+    """
+    cells = np.zeros((len(a) + len(b), 6), np.uint8)
+    group_a = np.searchsorted(place_a, np.arange(len(a)))
+    group_b = np.searchsorted(place_b, np.arange(len(b)))
+    # The tokens of A in a group come after those of B in earlier groups, and before those of B in their own.
+    at_a = np.arange(len(a)) + np.concatenate(([0], place_b + 1))[group_a]
+    at_b = np.arange(len(b)) + place_a[group_b] + 1
+    for at, ids in ((at_a, a), (at_b, b)):
+        cells[at, :5], cells[at, 5] = _DIGITS[ids], ord(",")
+    cells[at_a[place_a], 5], cells[at_b[place_b], 5] = ord("|"), ord(";")
+    used = cells != 0
+    return cells[used].tobytes(), np.cumsum(used.sum(1))[at_b[place_b]]
 
 
 class Aligner:
     """Both tokenizers, loaded once per task."""
 
     def __init__(self, json_a: str, model_b: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        import tokenizers
-        self.a = tokenizers.Tokenizer.from_str(json_a)
-        self.a.encode_special_tokens = True
+        import tiktoken
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
         self.bytes_a, self.bytes_b = byte_level_vocabulary(json_a), piece_vocabulary(self.b)
+        # Merges are ranked by the id of what they make; special tokens are left out, so their strings are text.
+        special = {t["id"] for t in json.loads(json_a)["added_tokens"]}
+        ranks = {t: i for i, t in enumerate(self.bytes_a) if i not in special}
+        self.a = tiktoken.Encoding("byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.size_a, self.size_b = (np.array([len(t) for t in v], np.int64) for v in (self.bytes_a, self.bytes_b))
         self.pairs = possible_links(self.bytes_a, self.bytes_b)
 
     def align(self, texts: list[str | None]) -> list[tuple]:
         """n_a, n_b, groups as text and links (numbers of ``pairs``) of each text."""
+        none = (0, 0, b"", np.zeros(0, np.int32))
         parts = [pieces(t) if t else [] for t in texts]
         flat = [p for part in parts for p in part]
         if not flat:
-            return [(0, 0, "", np.zeros(0, np.int32))] * len(texts)
-        a = [e.ids for e in self.a.encode_batch([" " + p for p in flat], add_special_tokens=False)]
-        b = self.b.encode(flat, num_threads=1)
-        same = [b"".join([self.bytes_a[i] for i in x]) == b"".join([self.bytes_b[i] for i in y]) == b" " + p.encode()
-                for p, x, y in zip(flat, a, b)]
-        ends_a, bounds_a = _ends(a, self.size_a)
-        ends_b, bounds_b = _ends(b, self.size_b)
-        place_a, place_b = merge_in_lockstep(ends_a, ends_b, bounds_a, bounds_b)
-        a, b = [i for x in a for i in x], [i for x in b for i in x]
-        key = np.array(a, np.int64)[place_a] * len(self.bytes_b) + np.array(b, np.int64)[place_b]
-        out, piece = [], 0
+            return [none] * len(texts)
+        all_a = [self.a.encode_ordinary(" " + p) for p in flat]
+        all_b = self.b.encode(flat, num_threads=1)
+        a, b, counts, piece = [], [], [], 0
         for part in parts:
             first, piece = piece, piece + len(part)
-            if not part or not all(same[first:piece]):
-                out.append((0, 0, "", np.zeros(0, np.int32)))
-                continue
-            low, high = np.searchsorted(place_a, (bounds_a[first], bounds_a[piece]))
-            at_a, at_b, groups = int(bounds_a[first]), int(bounds_b[first]), []
-            for end_a, end_b in zip((place_a[low:high] + 1).tolist(), (place_b[low:high] + 1).tolist()):
-                groups.append(f"{','.join(map(str, a[at_a:end_a]))}|{','.join(map(str, b[at_b:end_b]))}")
-                at_a, at_b = end_a, end_b
-            out.append((int(bounds_a[piece] - bounds_a[first]), int(bounds_b[piece] - bounds_b[first]), ";".join(groups),
-                        np.searchsorted(self.pairs, key[low:high]).astype(np.int32)))
-        return out
+            whole = bool(part) and all(
+                b"".join([self.bytes_a[i] for i in x]) == b"".join([self.bytes_b[i] for i in y]) == b" " + p.encode()
+                for p, x, y in zip(part, all_a[first:piece], all_b[first:piece]))
+            counts.append(len(part) if whole else 0)
+            if whole:
+                a += all_a[first:piece]
+                b += all_b[first:piece]
+        if not a:
+            return [none] * len(texts)
+        (ids_a, ends_a, bounds_a), (ids_b, ends_b, bounds_b) = _ends(a, self.size_a), _ends(b, self.size_b)
+        place_a, place_b = merge_in_lockstep(ends_a, ends_b, bounds_a, bounds_b)
+        links = np.searchsorted(self.pairs, ids_a[place_a] * len(self.bytes_b) + ids_b[place_b]).astype(np.int32)
+        written, ends = write_groups(ids_a, ids_b, place_a, place_b)
+        # All offsets of a text follow from those of its first piece and of the next text's.
+        starts = np.concatenate(([0], np.cumsum(counts)))
+        at_a, at_b = bounds_a[starts], bounds_b[starts]
+        link = np.searchsorted(place_a, at_a)
+        at = np.concatenate(([0], ends))[link]
+        return [(int(at_a[k + 1] - at_a[k]), int(at_b[k + 1] - at_b[k]), written[at[k]:at[k + 1] - 1], links[link[k]:link[k + 1]])
+                if counts[k] else none for k in range(len(texts))]
 
 
 def align_tokens(docs: DataFrame, json_a: str, model_b: bytes) -> DataFrame:
@@ -177,7 +208,7 @@ def align_tokens(docs: DataFrame, json_a: str, model_b: bytes) -> DataFrame:
                 rows = aligner.align(part.column("_text").to_pylist())
                 added = [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
                          *[pa.array([len(r[3]) for r in rows], pa.int64())] * 2,
-                         pa.array([hashlib.sha256(r[2].encode()).hexdigest() if r[0] else "" for r in rows], pa.string()),
+                         pa.array([hashlib.sha256(r[2]).hexdigest() if r[0] else "" for r in rows], pa.string()),
                          pa.array([r[3].tobytes() for r in rows], pa.binary())]
                 yield pa.RecordBatch.from_arrays([*[part.column(n) for n in names], *added], [*names, *ALIGNED])
 
