@@ -1,12 +1,15 @@
 """Remove long strings that already occur earlier in the corpus.
 
-A string of LENGTH bytes is found by the smallest hash of the short runs inside it, so
-equal strings always meet under the same hash.  Neighbouring strings with the same
-smallest hash form a stretch, and a batch of texts gives a sorted array of stretches.
+A string of LENGTH bytes is found by the smallest hash of the short runs inside it, its
+anchor, so equal strings always meet under the same hash.  Neighbouring strings with the
+same anchor form a stretch, and a batch of texts gives a sorted array of stretches.
 Arrays are merged like the levels of a logarithmic index: a new one is merge-scanned
 against the last level while that is not larger.  Merging finds repeated stretches and
-keeps only the earliest of each.  Stretches that agree in part are compared string by
-string in a second pass of the same kind.
+keeps only the earliest of each.  Every string holds SIDE more bytes before or after its
+anchor.  Different stretches that agree there are compared string by string in a second
+pass of the same kind; all others are done with.
+
+Stretches and strings are equal if 128 bits of their hashes are.
 """
 
 from __future__ import annotations
@@ -15,21 +18,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BinaryType
 
 from cabflow.llm.words import BLOCK_BYTES, bound_batches, flat_bytes, mix
 from cabflow.sources.tables import read_table
 
 #: Bytes of a repeated string, of the runs inside it, and the most strings in a stretch.
 LENGTH, RUN, STRETCH = 100, 48, 64
-#: Parts of the index per shuffle partition.
-PARTS = 4
-
-#: A sorted array of stretches holds one of these for each: the smallest run hash, a hash of all
-#: bytes of the stretch, where it starts, its number of strings, and whether other
-#: stretches have the same run.
-ENTRY = np.dtype([("run", "u8"), ("content", "u4"), ("doc", "i8"), ("check", "u4"), ("at", "u4"),
-                  ("strings", "u1"), ("shared", "?")])
+#: Every string has this many bytes before its anchor, or after it.
+SIDE = (LENGTH - RUN) // 2
+#: Parts of the index per shuffle partition.  A task holds one part at a time.
+PARTS = 8
+#: Stretches with one anchor that a task looks at together; of more, all go to the second pass.
+CROWD = 64
+
+#: A sorted array of stretches holds one of these for each: the anchor's hash, a hash of all
+#: bytes of the stretch and of those before and after its anchor, where it starts, its number
+#: of strings, and whether it goes to the second pass (ALIKE) with all that have its anchor (CROWDED).
+ENTRY = np.dtype([("run", "u8"), ("content", "u4"), ("left", "u2"), ("right", "u2"), ("doc", "i8"), ("check", "u2"),
+                  ("at", "u4"), ("strings", "u1"), ("shared", "u1")])
+ALIKE, CROWDED = 1, 2
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                    0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 
@@ -46,7 +56,7 @@ def _doubled(data: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Run hash, content hash, text, offset in the text and number of strings of each stretch."""
+    """Anchor hash, content and side hashes, text, offset in the text and number of strings of each stretch."""
     for low in range(0, len(data), BLOCK_BYTES):
         part = data[low:low + BLOCK_BYTES + LENGTH - 1]
         if len(part) < LENGTH:
@@ -74,7 +84,13 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
         end = first + count + LENGTH - 1 - 64
         content = mix(hashes[64][first] * _FACTORS[0] + hashes[64][(first + end) // 2] * _FACTORS[1]
                       + hashes[64][end] * _FACTORS[2] + count.astype(np.uint64))
-        yield least[first], content, text[first], first + low - starts[text[first]], count
+        # The anchor is the first run with the smallest hash.  Bytes beyond the text only matter to no string.
+        window = first[:, None] + np.arange(LENGTH - RUN + 1)
+        anchor = first + (runs[window] == least[first][:, None]).argmax(1)
+        short, end = hashes[16], len(hashes[16]) - 1
+        left = mix(short[np.maximum(anchor - SIDE, 0)] * _FACTORS[0] + short[np.maximum(anchor - 16, 0)])
+        right = mix(short[np.minimum(anchor + RUN, end)] * _FACTORS[0] + short[np.minimum(anchor + RUN + SIDE - 16, end)])
+        yield least[first], content, left, right, text[first], first + low - starts[text[first]], count
 
 
 def _single_strings(data: np.ndarray, starts: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,17 +102,44 @@ def _single_strings(data: np.ndarray, starts: np.ndarray, row: np.ndarray, at: n
     return mix(out), mix(out * _FACTORS[1] + data[place + LENGTH // 2])
 
 
-def _entries(run, content, doc, check, at, strings) -> np.ndarray:
+def _entries(run, content, left, right, doc, check, at, strings) -> np.ndarray:
     out = np.zeros(len(run), ENTRY)
-    for name, values in zip(ENTRY.names, (run, content & np.uint64(0xFFFFFFFF), doc, check, at, strings)):
-        out[name] = values
+    bits = {"content": 0xFFFFFFFF, "left": 0xFFFF, "right": 0xFFFF}
+    for name, values in zip(ENTRY.names, (run, content, left, right, doc, check, at, strings)):
+        out[name] = values & np.uint64(bits[name]) if name in bits else values
+    return out
+
+
+def pack(rows: np.ndarray) -> bytes:
+    """Entries as bytes, like bytes of all entries together, which compresses well."""
+    return b"".join(np.ascontiguousarray(rows[f]).view(np.uint8).reshape(len(rows), -1).T.tobytes() for f in ENTRY.names)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """Entries from the bytes that ``pack`` made."""
+    rows, at = np.zeros(len(data) // ENTRY.itemsize, ENTRY), 0
+    for f in ENTRY.names:
+        size = ENTRY[f].itemsize
+        planes = np.frombuffer(data, np.uint8, size * len(rows), at).reshape(size, -1)
+        rows[f] = np.ascontiguousarray(planes.T).view(ENTRY[f]).ravel()
+        at += size * len(rows)
+    return rows
+
+
+def _agree(rows: np.ndarray, side: str) -> np.ndarray:
+    """Which entries have the same anchor and the same bytes on one side of it as another."""
+    order = np.lexsort((rows[side], rows["run"]))
+    run, bytes_ = rows["run"][order], rows[side][order]
+    same = (run[1:] == run[:-1]) & (bytes_[1:] == bytes_[:-1])
+    out = np.zeros(len(rows), bool)
+    out[order] = np.append(same, False) | np.insert(same, 0, False)
     return out
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge two arrays; returns the earliest entry of each stretch, and the later ones.
 
-    Entries whose run also occurs in another stretch are marked as shared.
+    Entries that may have single strings in common are marked as shared.
     """
     rows = np.concatenate((a, b))
     rows = rows[np.argsort(rows["run"], kind="stable")]
@@ -105,16 +148,22 @@ def merge(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     part = rows[tied]
     if not len(part):
         return rows, part
-    part = part[np.lexsort((part["at"], part["check"], part["doc"], part["content"], part["run"]))]
+    what = ("run", "content", "left", "right")
+    part = part[np.lexsort([part[f] for f in ("at", "check", "doc", *what[::-1])])]
     place = np.arange(len(part))
     new_run = np.insert(part["run"][1:] != part["run"][:-1], 0, True)
-    new = new_run | np.insert(part["content"][1:] != part["content"][:-1], 0, True)
+    new = new_run.copy()
+    for f in what[1:]:
+        new[1:] |= part[f][1:] != part[f][:-1]
     first = part[np.maximum.accumulate(np.where(new, place, 0))]
     # A row given twice is one document, not a copy of itself.
     itself = (part["doc"] == first["doc"]) & (part["check"] == first["check"]) & (part["at"] == first["at"])
     begins = np.flatnonzero(new_run)
-    shared = np.logical_or.reduceat(part["shared"], begins) | (np.add.reduceat(new.astype(np.int64), begins) > 1)
-    part["shared"] = np.repeat(shared, np.diff(np.append(begins, len(part))))
+    crowded = np.maximum.reduceat(part["shared"], begins) == CROWDED
+    distinct = part[new]
+    alike = np.maximum(distinct["shared"], (_agree(distinct, "left") | _agree(distinct, "right")).astype(np.uint8))
+    part["shared"][new] = alike
+    part["shared"][np.repeat(crowded, np.diff(np.append(begins, len(part))))] = CROWDED
     rows[tied] = part
     keep = np.ones(len(rows), bool)
     keep[tied] = new
@@ -144,81 +193,88 @@ class Levels:
             yield repeated
 
 
+def _blocks(rows: np.ndarray, buckets: int, settled: bool) -> Iterator[pa.RecordBatch]:
+    """Cut an array by anchor into packed blocks, one for each bucket."""
+    bucket = (rows["run"] % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort((rows["doc"], bucket))
+    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(ends)):
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "settled": [settled],
+                                          "rows": pa.array([pack(rows[order[ends[b]:ends[b + 1]]])], pa.binary())})
+
+
 def _local_arrays(parts: Iterator[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Merge one task's arrays and cut the result by run, so that copies inside a task travel once."""
-    def settled(rows):
-        return pa.RecordBatch.from_pydict({"bucket": pa.array([len(rows) % buckets], pa.int32()),
-                                           "rows": pa.array([rows.tobytes()], pa.binary()), "settled": [True]})
+    """Merge one task's arrays and cut the result by anchor, so that copies inside a task travel once."""
     index = Levels()
     for part in parts:
         for repeated in index.add(part):
-            if len(repeated):
-                repeated["shared"] = False
-                yield settled(repeated)
+            repeated["shared"] = 0
+            yield from _blocks(repeated, buckets, True)
     for repeated in index.finish():
-        if len(repeated):
-            repeated["shared"] = False
-            yield settled(repeated)
+        repeated["shared"] = 0
+        yield from _blocks(repeated, buckets, True)
     for level in index.levels:
-        # Two entries tell other tasks that a run is shared; the rest need no wider search.
-        known = np.zeros(len(level), bool)
-        known[2:] = level["run"][2:] == level["run"][:-2]
-        if known.any():
-            yield settled(level[known])
-        level = level[~known]
-        bucket = (level["run"] % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for b in np.flatnonzero(np.diff(ends)):
-            rows = level[order[ends[b]:ends[b + 1]]]
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()),
-                                              "rows": pa.array([rows.tobytes()], pa.binary()), "settled": [False]})
+        # One entry tells other tasks that its anchor is crowded; the rest need no wider search.
+        many = np.zeros(len(level), bool)
+        many[CROWD:] = level["run"][CROWD:] == level["run"][:-CROWD]
+        level["shared"][np.isin(level["run"], np.unique(level["run"][many]))] = CROWDED
+        crowded = level["shared"] == CROWDED
+        rest = crowded.copy()
+        rest[1:] &= level["run"][1:] == level["run"][:-1]
+        rest[:1] = False
+        yield from _blocks(level[rest], buckets, True)
+        yield from _blocks(level[~rest], buckets, False)
 
 
 def _merge_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the arrays of all tasks; gives repeats, and the shared entries that are left."""
+    """Merge the arrays of all tasks, bucket by bucket; gives repeats, and the shared entries that are left."""
     def out(rows):
         return pa.RecordBatch.from_pydict({
-            "doc": pa.array(rows["doc"].copy()), "check": pa.array(rows["check"].astype(np.int64)),
-            "span": pa.array(rows["at"].astype(np.int64) * 256 + rows["strings"]), "shared": pa.array(rows["shared"].copy())})
-    index = Levels()
-    for batch in batches:
-        for rows, settled in zip(batch.column("rows"), batch.column("settled")):
-            rows = np.frombuffer(rows.as_py(), ENTRY).copy()
-            for repeated in [rows] if settled.as_py() else index.add(rows):
-                if not settled.as_py():
-                    repeated["shared"] = False
-                if len(repeated):
-                    yield out(repeated)
-    for repeated in index.finish():
-        repeated["shared"] = False
-        if len(repeated):
+            "doc": pa.array(rows["doc"].copy()), "check": pa.array(rows["check"].astype(np.int32)),
+            "span": pa.array(rows["at"].astype(np.int64) * 256 + rows["strings"]), "shared": pa.array(rows["shared"] > 0)})
+
+    def rest(index):
+        for repeated in index.finish():
+            repeated["shared"] = 0
             yield out(repeated)
-    for level in index.levels:
-        if level["shared"].any():
-            yield out(level[level["shared"]])
+        for level in index.levels:
+            yield out(level[level["shared"] > 0])
+
+    index, bucket = Levels(), None
+    for batch in batches:
+        for b, settled, data in zip(*[c.to_pylist() for c in batch.columns]):
+            if b != bucket:
+                yield from rest(index)
+                index, bucket = Levels(), b
+            if settled:
+                yield out(unpack(data))
+                continue
+            for repeated in index.add(unpack(data)):
+                repeated["shared"] = 0
+                yield out(repeated)
+    yield from rest(index)
 
 
 def _search(texts: DataFrame, arrays) -> DataFrame:
     """Run ``arrays`` over the texts and merge what its tasks give, by run."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = PARTS * partitions
-    return (texts.mapInArrow(lambda batches: _local_arrays(arrays(batches), buckets), "bucket int, rows binary, settled boolean")
-            .repartition(partitions, "bucket").select("rows", "settled")
-            .mapInArrow(_merge_buckets, "doc long, check long, span long, shared boolean"))
+    return (texts.mapInArrow(lambda batches: _local_arrays(arrays(batches), buckets), "bucket int, settled boolean, rows binary")
+            .repartition(partitions, "bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_merge_buckets, "doc long, check int, span long, shared boolean"))
 
 
 def _stretch_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         doc, check = batch.column("doc").to_numpy(), batch.column("check").to_numpy()
-        for run, content, row, at, strings in _stretches(*flat_bytes(batch.column("text"))):
-            yield _entries(run, content, doc[row], check[row], at, strings)
+        for run, content, left, right, row, at, strings in _stretches(*flat_bytes(batch.column("text"))):
+            yield _entries(run, content, left, right, doc[row], check[row], at, strings)
 
 
 def _string_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         doc, check = batch.column("doc").to_numpy(), batch.column("check").to_numpy()
-        data, starts = flat_bytes(batch.column("text"))
+        data, starts = flat_bytes(pa.array(_decompress(batch.column("text")), pa.large_binary()))
         spans = batch.column("spans")
         row = np.repeat(np.arange(len(batch)), np.diff(spans.offsets.to_numpy()))
         span = spans.flatten().to_numpy()
@@ -226,7 +282,21 @@ def _string_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             part, count = span[low:low + 10_000], span[low:low + 10_000] % 256
             owner = np.repeat(row[low:low + 10_000], count)
             at = np.repeat(part // 256 - np.cumsum(count) + count, count) + np.arange(count.sum())
-            yield _entries(*_single_strings(data, starts, owner, at), doc[owner], check[owner], at, 1)
+            run, content = _single_strings(data, starts, owner, at)
+            sides = content >> np.uint64(32), content >> np.uint64(48)
+            yield _entries(run, content, *sides, doc[owner], check[owner], at, 1)
+
+
+@F.arrow_udf(BinaryType())
+def _compressed(text: pa.Array) -> pa.Array:
+    """Texts as they travel to their spans; null stays null."""
+    pack_text = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([None if t is None else pack_text(t) for t in text.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _decompress(column: pa.Array) -> list[bytes | None]:
+    unpack_text = zstandard.ZstdDecompressor().decompress
+    return [None if t is None else unpack_text(t) for t in column.to_pylist()]
 
 
 def cut(text: bytes, spans: list[int]) -> tuple[bytes, int, int]:
@@ -240,35 +310,36 @@ def cut(text: bytes, spans: list[int]) -> tuple[bytes, int, int]:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Add kept (binary), n_removed and n_spans to ``docs`` (doc_id, text).
+    """Replace ``text`` in ``docs`` (doc_id, text) by kept (binary), n_removed and n_spans.
 
     A byte is removed if a string of LENGTH bytes that covers it also starts earlier: in a
     document with a smaller doc_id, or earlier in the same one.  All strings are judged on
-    the input.  Null texts count as empty.  Null ids come last.  Rows that repeat both id
-    and text are one document and are cut alike.  Input columns with the added names are
-    replaced.
+    the input.  Of a null text, kept is null.  Null ids come last.  Rows that repeat both id
+    and text are one document and are cut alike; other rows with the same id are told apart
+    by 16 bits of a hash.  Input columns with the added names are replaced.
     """
     bound_batches(docs.sparkSession)
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     identity = {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)),
-                "check": F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary"))}
+                "check": (F.crc32(text) % (1 << 16)).cast("int")}
     texts = docs.select(*[c.alias(name) for name, c in identity.items()], "text")
     found = _search(texts, _stretch_arrays).checkpoint()
     partly = (found.where("shared").groupBy("doc", "check").agg(F.collect_set("span").alias("spans")))
-    strings = _search(texts.join(partly, ["doc", "check"]), _string_arrays)
+    strings = _search(texts.withColumn("text", _compressed("text")).join(partly, ["doc", "check"]), _string_arrays)
     spans = (found.where("not shared").unionByName(strings.where("not shared"))
              .groupBy("doc", "check").agg(F.collect_list("span").alias("spans")))
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def apply(text: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [(t or b"", 0, 0) if s is None else cut(t, s) for t, s in zip(text.to_pylist(), spans.to_pylist())]
+        rows = [(t, 0, 0) if s is None or t is None else cut(t, s) for t, s in zip(_decompress(text), spans.to_pylist())]
         return pa.StructArray.from_arrays(
             [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.binary(), pa.int64(), pa.int64()))],
             ["kept", "n_removed", "n_spans"])
 
-    keep = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
-    return (docs.select(*keep, *[c.alias(f"_{name}") for name, c in identity.items()])
+    keep = [c for c in docs.columns if c not in ("text", "kept", "n_removed", "n_spans")]
+    return (docs.select(*keep, _compressed("text").alias("_text"), *[c.alias(f"_{name}") for name, c in identity.items()])
             .join(spans.withColumnsRenamed({"doc": "_doc", "check": "_check", "spans": "_spans"}), ["_doc", "_check"], "left")
-            .select(*keep, apply(F.col("text").cast("binary"), F.col("_spans")).alias("_cut")).select(*keep, "_cut.*"))
+            .select(*keep, apply("_text", "_spans").alias("_cut")).select(*keep, "_cut.*"))
 
 
 def readable(kept: Column) -> Column:
@@ -283,5 +354,5 @@ def remove_document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated strings leaves of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", (F.coalesce(F.octet_length("kept"), F.lit(0)) + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))

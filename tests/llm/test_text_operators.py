@@ -71,10 +71,10 @@ def test_one_document_of_each_class_stays(docs, nothing):
     assert similar.keep_one_of_each(nothing).count() == 0
 
 
-def test_repeated_strings_equal_brute_force(docs, nothing):
-    rows = sorted({(i, t) for i, t in odd_texts() if i is not None and t is not None and i != 11})
+def without_repeats(rows: list[tuple[int, str]]) -> dict:
+    """n_removed, n_spans and what is left of each text, by looking at every string."""
     seen, want = set(), {}
-    for i, text in rows:
+    for i, text in sorted(rows):
         data = text.encode()
         gone = set()
         for k in range(len(data) - repeats.LENGTH + 1):
@@ -83,12 +83,34 @@ def test_repeated_strings_equal_brute_force(docs, nothing):
                 gone.update(range(k, k + repeats.LENGTH))
             seen.add(string)
         want[i] = (len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(data) if k not in gone))
-    got = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()}
+    return want
+
+
+def removed(frame) -> dict:
+    return {r.doc_id: (r.n_removed, r.n_spans, None if r.kept is None else bytes(r.kept)) for r in repeats.remove_repeats(frame).collect()}
+
+
+def test_repeated_strings_equal_brute_force(docs, nothing):
+    want = without_repeats(sorted({(i, t) for i, t in odd_texts() if i is not None and t is not None and i != 11}))
+    got = removed(docs)
     assert {i: got[i] for i in want} == want
-    assert got[8] == (0, 0, b"")
+    assert got[8] == (0, 0, None)
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_short_overlaps_and_common_phrases_equal_brute_force(spark):
+    rng = random.Random(12)
+    source, phrase = prose(30, 2000), prose(31, 12)[:60]
+    rows = []
+    for i in range(400):
+        # Copied passages of about the least length that counts, and one phrase that most texts hold.
+        at = rng.randrange(len(source) - 200)
+        rows.append((i, prose(100 + i, 8) + source[at:at + rng.randrange(90, 130)] + prose(900 + i, 8) + phrase * rng.choice([0, 1, 1, 3])))
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
+    want = without_repeats(rows)
+    assert removed(frame) == want and sum(n > 0 for n, _, _ in want.values()) > 100
+
+
 def test_leaks_survive_small_edits(spark):
     item = prose(20, 40)
     edited = item[:60] + "Z" + item[61:120] + item[121:]
