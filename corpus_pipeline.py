@@ -33,8 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     which nothing is left go.
     """
     cut = repeats.remove_repeats(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeats.readable(F.col("kept")))
-    return (cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+    return (cut.withColumn("text", repeats.readable(F.col("kept"))).withColumn("n_chars", F.length("text").cast("long"))
             .where("n_removed = 0 or n_chars > 0").select(*docs.columns))
 
 
