@@ -30,16 +30,17 @@ LENGTH, RUN, STRETCH = 100, 48, 64
 #: Every string has this many bytes before its anchor, or after it.
 SIDE = (LENGTH - RUN) // 2
 #: Parts of the index per shuffle partition.  A task holds one part at a time.
-PARTS = 8
+PARTS = 2
 #: Stretches with one anchor that a task looks at together; of more, all go to the second pass.
 CROWD = 64
 
 #: A sorted array of stretches holds one of these for each: the anchor's hash, a hash of all
 #: bytes of the stretch and of those before and after its anchor, where it starts, its number
-#: of strings, and whether it goes to the second pass (ALIKE) with all that have its anchor (CROWDED).
+#: of strings, how far in its anchor is, and why it goes to the second pass: another stretch
+#: agrees before (LEFT) or after (RIGHT) the anchor, or too many have the anchor (CROWDED).
 ENTRY = np.dtype([("run", "u8"), ("content", "u4"), ("left", "u2"), ("right", "u2"), ("doc", "i8"), ("check", "u2"),
-                  ("at", "u4"), ("strings", "u1"), ("shared", "u1")])
-ALIKE, CROWDED = 1, 2
+                  ("at", "u4"), ("strings", "u1"), ("anchor", "u1"), ("shared", "u1")])
+LEFT, RIGHT, CROWDED = 1, 2, 4
 _FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                                    0x27D4EB2F165667C5, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 
@@ -56,7 +57,7 @@ def _doubled(data: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Anchor hash, content and side hashes, text, offset in the text and number of strings of each stretch."""
+    """Anchor hash, content and side hashes, text, offset in the text, strings and anchor of each stretch."""
     for low in range(0, len(data), BLOCK_BYTES):
         part = data[low:low + BLOCK_BYTES + LENGTH - 1]
         if len(part) < LENGTH:
@@ -90,7 +91,7 @@ def _stretches(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarra
         short, end = hashes[16], len(hashes[16]) - 1
         left = mix(short[np.maximum(anchor - SIDE, 0)] * _FACTORS[0] + short[np.maximum(anchor - 16, 0)])
         right = mix(short[np.minimum(anchor + RUN, end)] * _FACTORS[0] + short[np.minimum(anchor + RUN + SIDE - 16, end)])
-        yield least[first], content, left, right, text[first], first + low - starts[text[first]], count
+        yield least[first], content, left, right, text[first], first + low - starts[text[first]], count, anchor - first
 
 
 def _single_strings(data: np.ndarray, starts: np.ndarray, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +103,10 @@ def _single_strings(data: np.ndarray, starts: np.ndarray, row: np.ndarray, at: n
     return mix(out), mix(out * _FACTORS[1] + data[place + LENGTH // 2])
 
 
-def _entries(run, content, left, right, doc, check, at, strings) -> np.ndarray:
+def _entries(run, content, left, right, doc, check, at, strings, anchor) -> np.ndarray:
     out = np.zeros(len(run), ENTRY)
     bits = {"content": 0xFFFFFFFF, "left": 0xFFFF, "right": 0xFFFF}
-    for name, values in zip(ENTRY.names, (run, content, left, right, doc, check, at, strings)):
+    for name, values in zip(ENTRY.names, (run, content, left, right, doc, check, at, strings, anchor)):
         out[name] = values & np.uint64(bits[name]) if name in bits else values
     return out
 
@@ -159,10 +160,9 @@ def merge(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # A row given twice is one document, not a copy of itself.
     itself = (part["doc"] == first["doc"]) & (part["check"] == first["check"]) & (part["at"] == first["at"])
     begins = np.flatnonzero(new_run)
-    crowded = np.maximum.reduceat(part["shared"], begins) == CROWDED
+    crowded = np.maximum.reduceat(part["shared"], begins) >= CROWDED
     distinct = part[new]
-    alike = np.maximum(distinct["shared"], (_agree(distinct, "left") | _agree(distinct, "right")).astype(np.uint8))
-    part["shared"][new] = alike
+    part["shared"][new] = distinct["shared"] | (_agree(distinct, "left") * LEFT + _agree(distinct, "right") * RIGHT).astype(np.uint8)
     part["shared"][np.repeat(crowded, np.diff(np.append(begins, len(part))))] = CROWDED
     rows[tied] = part
     keep = np.ones(len(rows), bool)
@@ -194,8 +194,8 @@ class Levels:
 
 
 def _blocks(rows: np.ndarray, buckets: int, settled: bool) -> Iterator[pa.RecordBatch]:
-    """Cut an array by anchor into packed blocks, one for each bucket."""
-    bucket = (rows["run"] % np.uint64(buckets)).astype(np.int32)
+    """Cut an array by anchor into packed blocks, one for each bucket; settled entries stay together."""
+    bucket = np.full(len(rows), len(rows) % buckets, np.int32) if settled else (rows["run"] % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort((rows["doc"], bucket))
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(ends)):
@@ -218,7 +218,7 @@ def _local_arrays(parts: Iterator[np.ndarray], buckets: int) -> Iterator[pa.Reco
         many = np.zeros(len(level), bool)
         many[CROWD:] = level["run"][CROWD:] == level["run"][:-CROWD]
         level["shared"][np.isin(level["run"], np.unique(level["run"][many]))] = CROWDED
-        crowded = level["shared"] == CROWDED
+        crowded = level["shared"] >= CROWDED
         rest = crowded.copy()
         rest[1:] &= level["run"][1:] == level["run"][:-1]
         rest[:1] = False
@@ -229,9 +229,14 @@ def _local_arrays(parts: Iterator[np.ndarray], buckets: int) -> Iterator[pa.Reco
 def _merge_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the arrays of all tasks, bucket by bucket; gives repeats, and the shared entries that are left."""
     def out(rows):
+        # Only strings that hold the bytes on which another stretch agrees can be repeated.
+        side, strings = rows["anchor"].astype(np.int64) - SIDE, rows["strings"].astype(np.int64)
+        skip = np.where(rows["shared"] == RIGHT, np.maximum(side, 0), 0)
+        strings = np.where(rows["shared"] == LEFT, np.minimum(strings, side + 1), strings) - skip
+        some = strings > 0
         return pa.RecordBatch.from_pydict({
-            "doc": pa.array(rows["doc"].copy()), "check": pa.array(rows["check"].astype(np.int32)),
-            "span": pa.array(rows["at"].astype(np.int64) * 256 + rows["strings"]), "shared": pa.array(rows["shared"] > 0)})
+            "doc": pa.array(rows["doc"][some]), "check": pa.array(rows["check"][some].astype(np.int32)),
+            "span": pa.array(((rows["at"] + skip) * 256 + strings)[some]), "shared": pa.array(rows["shared"][some] > 0)})
 
     def rest(index):
         for repeated in index.finish():
@@ -267,8 +272,8 @@ def _search(texts: DataFrame, arrays) -> DataFrame:
 def _stretch_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         doc, check = batch.column("doc").to_numpy(), batch.column("check").to_numpy()
-        for run, content, left, right, row, at, strings in _stretches(*flat_bytes(batch.column("text"))):
-            yield _entries(run, content, left, right, doc[row], check[row], at, strings)
+        for run, content, left, right, row, at, strings, anchor in _stretches(*flat_bytes(batch.column("text"))):
+            yield _entries(run, content, left, right, doc[row], check[row], at, strings, anchor)
 
 
 def _string_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -284,7 +289,7 @@ def _string_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             at = np.repeat(part // 256 - np.cumsum(count) + count, count) + np.arange(count.sum())
             run, content = _single_strings(data, starts, owner, at)
             sides = content >> np.uint64(32), content >> np.uint64(48)
-            yield _entries(run, content, *sides, doc[owner], check[owner], at, 1)
+            yield _entries(run, content, *sides, doc[owner], check[owner], at, 1, 0)
 
 
 @F.arrow_udf(BinaryType())
