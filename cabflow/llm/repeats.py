@@ -194,8 +194,17 @@ class Levels:
 
 
 def _blocks(rows: np.ndarray, buckets: int, settled: bool) -> Iterator[pa.RecordBatch]:
-    """Cut an array by anchor into packed blocks, one for each bucket; settled entries stay together."""
-    bucket = np.full(len(rows), len(rows) % buckets, np.int32) if settled else (rows["run"] % np.uint64(buckets)).astype(np.int32)
+    """Cut an array by anchor into packed blocks, one for each bucket.
+
+    Settled entries stay together and travel without their hashes, which nothing compares any more.
+    """
+    if settled:
+        rows = rows.copy()
+        for f in ("run", "content", "left", "right"):
+            rows[f] = 0
+        bucket = np.full(len(rows), len(rows) % buckets, np.int32)
+    else:
+        bucket = (rows["run"] % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort((rows["doc"], bucket))
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
     for b in np.flatnonzero(np.diff(ends)):
