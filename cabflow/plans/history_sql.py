@@ -178,8 +178,8 @@ FROM clean c JOIN h USING (pick_up_hour) CROSS JOIN o"""
 FARE_STATS_BY_PAYMENT_SQL = TYPED_TRIPS_SQL + """
 SELECT CASE upper(payment_type) WHEN 'CASH' THEN 'CSH' WHEN 'CREDIT' THEN 'CRD' ELSE upper(payment_type) END AS payment,
        count(*) AS trips, avg(CAST(fare_amount AS DOUBLE)) AS mean_fare, avg(CAST(tip_amount AS DOUBLE)) AS mean_tip,
-       CASE WHEN sum(CAST(total_amount AS DOUBLE)) = 0 THEN NULL
-            ELSE sum(CAST(tip_amount AS DOUBLE)) / sum(CAST(total_amount AS DOUBLE)) END AS tip_share
+       CASE WHEN sum(CAST(total_amount AS DOUBLE)) FILTER (tip_amount IS NOT NULL) = 0 THEN NULL
+            ELSE sum(CAST(tip_amount AS DOUBLE)) FILTER (total_amount IS NOT NULL) / sum(CAST(total_amount AS DOUBLE)) FILTER (tip_amount IS NOT NULL) END AS tip_share
 FROM typed GROUP BY 1"""
 
 ADAPTIVE_MAP_TILES_SQL = _TIMED_SQL + """, points AS (
