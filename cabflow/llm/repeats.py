@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType
 
-from cabflow.llm.words import BLOCK_BYTES, bound_batches, flat_bytes, mix
+from cabflow.llm.words import BLOCK_BYTES, bound_batches, flat_bytes, mix, released
 from cabflow.sources.tables import read_table
 
 #: Bytes of a repeated string, of the runs inside it, and the most strings in a stretch.
@@ -273,9 +273,9 @@ def _search(texts: DataFrame, arrays) -> DataFrame:
     """Run ``arrays`` over the texts and merge what its tasks give, by run."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = PARTS * partitions
-    return (texts.mapInArrow(lambda batches: _local_arrays(arrays(batches), buckets), "bucket int, settled boolean, rows binary")
+    return (texts.mapInArrow(lambda batches: released(_local_arrays(arrays(batches), buckets)), "bucket int, settled boolean, rows binary")
             .repartition(partitions, "bucket").sortWithinPartitions("bucket")
-            .mapInArrow(_merge_buckets, "doc long, check int, span long, shared boolean"))
+            .mapInArrow(lambda batches: released(_merge_buckets(batches)), "doc long, check int, span long, shared boolean"))
 
 
 def _stretch_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from cabflow.llm.words import blocks, bound_batches, flat_bytes, mix, shingle_hashes, word_hashes
+from cabflow.llm.words import blocks, bound_batches, flat_bytes, mix, released, shingle_hashes, word_hashes
 from cabflow.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -152,7 +152,7 @@ def _compare(members: DataFrame, group: str, value: str,
             yield finish(rows)
 
     return (pairs.repartition("pair").sortWithinPartitions("pair")
-            .mapInArrow(compare, "set long, root long, links long"))
+            .mapInArrow(lambda batches: released(compare(batches)), "set long, root long, links long"))
 
 
 def _possible(tokens: list[bytes]) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,20 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def give_back() -> None:
+    """Return freed memory to the system, since workers wait for further tasks and keep what they freed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def released(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows; once they end, the memory that made them is given back."""
+    yield from rows
+    give_back()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that all bits depend on all bits."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -55,6 +70,7 @@ def blocks(batch: pa.RecordBatch, column: str = "text",
         end = max(at + 1, int(np.searchsorted(starts, starts[at] + size, side="right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+    give_back()
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray,
