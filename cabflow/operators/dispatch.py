@@ -54,10 +54,10 @@ def _flows(demand: DataFrame, supply: DataFrame) -> DataFrame:
                      .withColumn("reach_m", F.coalesce("reach_m", F.lit(float("inf")))).where("reach_m > 0"))
         probes = searching.select(F.col("request").alias("probe_id"), "request.lat", "request.lon", "request.radius_m",
                                   F.lit(known).alias("hits")).checkpoint()
-        found = search_by_levels(probes, cands.checkpoint(), F.col("distance_m") < F.col("reach_m"))
+        found = search_by_levels(probes, cands.checkpoint())
         new = (found.select(F.col("probe_id").alias("request"), F.col("doc_id").alias("car"), "distance_m", "rank")
                .join(demand, "request").join(supply, "car")
-               .select("request", "car", "distance_m", "wanted", "cars", F.col("cars").alias("cap")))
+               .select("request", "car", "distance_m", "wanted", "cars", F.col("cars").alias("cap")).checkpoint())
         more = new.groupBy("request").count().where(F.col("count") == known).select("request").checkpoint()
         edges = _settle(new if edges is None else edges.drop("taken").unionByName(new))
         # Who found fewer cars than asked for knows all that would ever take them.

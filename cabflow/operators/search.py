@@ -12,12 +12,10 @@ search within a radius that never emits all pairs:
   first (a salted two-step top-k) keeps a taxi stand holding a third of all cars
   from multiplying into every nearby probe.
 * Probes at the same point are searched once.
-* Probes then search growing grid levels, each eight times the last.  The first is
-  small where documents are dense.  At each level
-  a probe is joined, by equi-join on grid cell, only with the documents in the
-  cells that cover its search box; it is settled once it has ``hits`` matches
-  (all closer documents have been seen) or its own radius is covered.  Only the
-  unsettled probes go on, and each level is checkpointed so lineage stays short.
+* Nearby probes find together, on ever finer cells, which documents can be among their
+  nearest.  Per cell of probes, the numbers of documents in the cells around it bound how
+  far its nearest ones are, and cells further away are dropped.  So what is compared
+  follows the number of probes and answers, wherever documents are dense, sparse or absent.
 """
 
 from __future__ import annotations
@@ -25,17 +23,15 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from cabflow.functions.geo import (EARTH_RADIUS_M, HALF_CIRCUMFERENCE_M,
-                                   METRES_PER_DEGREE, box_filter, enclosing_box,
-                                   haversine_m)
+from cabflow.functions.geo import EARTH_RADIUS_M, box_filter, enclosing_box, haversine_m
 
-#: Cells of this size, in metres, show how dense the documents lie.
-REFERENCE_LEVEL_M = 500.0
-#: Bounds of the first search level, and how much each further level grows.
-MIN_LEVEL_M, MAX_FIRST_LEVEL_M = 5.0, 4000.0
-LEVEL_FACTOR = 8.0
+#: The finest cells are 180 degrees halved this often at most, and hold on average no more documents than this.
+MAX_HALVINGS, CELL_DOCS = 26, 8
+#: The search starts on cells of which documents fill at most this many.
+FIRST_CELLS = 16
+#: Room for rounding in distances through the ground.
+SLACK_M = 1e-3
 #: Salt buckets used when reducing documents that share a point.
 POINT_SALTS = 16
 
@@ -134,79 +130,150 @@ def covering_cells(probes: DataFrame, level_m: float, cell_deg: float) -> DataFr
     return rows.withColumn("cx", F.explode(xs)).drop("_lo", "_hi", "_wlo", "_whi")
 
 
-def _first_level(cands: DataFrame, hits: int) -> float:
-    """Radius of the first level: about ``hits`` documents lie that near where there are any.
+def _real_points(rows: DataFrame) -> DataFrame:
+    """Rows whose point has a distance to others; infinite and undefined coordinates have none."""
+    return rows.where(~F.isnan(F.sin("lat") + F.sin("lon")))
 
-    It shrinks as documents get denser, so the pairs compared grow with the data and
-    not with its square.
+
+def _halved(degrees: str, halvings: int) -> Column:
+    """Number of a coordinate's cell when 180 degrees are halved so often; each cell has two in the next halving."""
+    return F.floor(F.col(degrees) / 180 * F.lit(float(1 << halvings)))
+
+
+def _place(lat: Column, lon: Column) -> Column:
+    """A point in space, in metres from the middle of the Earth; distances through the ground cost no trigonometry."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    return F.struct(*((EARTH_RADIUS_M * c).alias(n) for n, c in (
+        ("a", F.cos(lat) * F.cos(lon)), ("b", F.cos(lat) * F.sin(lon)), ("c", F.sin(lat)))))
+
+
+def _middle(halvings: int, y: str = "y", x: str = "x") -> Column:
+    return _place(*((F.col(c) + 0.5) * (180 / (1 << halvings)) for c in (y, x)))
+
+
+def _straight_m(one: str, other: str) -> Column:
+    """Distance of two places through the ground."""
+    a, b, c = (F.col(f"{one}.{n}") - F.col(f"{other}.{n}") for n in "abc")
+    return F.sqrt(a * a + b * b + c * c)
+
+
+def _halvings(cands: DataFrame, slot: list[str]) -> tuple[int, int]:
+    """The halvings of the first and of the finest cells of a search."""
+    cells = [F.approx_count_distinct(F.struct(*slot, _halved("lat", h), _halved("lon", h))).alias(f"h{h}")
+             for h in range(MAX_HALVINGS + 1)]
+    places = [F.approx_count_distinct(F.struct(_halved("lat", h), _halved("lon", h))).alias(f"p{h}")
+              for h in range(MAX_HALVINGS + 1)] if slot else []
+    row = cands.agg(F.count(F.lit(1)).alias("docs"), *cells, *places).first()
+    finest = next((h for h in range(MAX_HALVINGS) if row[f"h{h}"] * CELL_DOCS >= row["docs"]), MAX_HALVINGS)
+    first = max(h for h in range(finest + 1) if h == 0 or row[f"{'p' if slot else 'h'}{h}"] <= FIRST_CELLS)
+    return first, finest
+
+
+def _coarser(cells: DataFrame, slot: list[str], finest: int, halvings: int, sums: list[Column]) -> DataFrame:
+    """Put cells together into larger ones; ``far`` stays the most that a point lies from the middle of its cell."""
+    if halvings == finest:
+        return cells
+    up = {c: F.shiftright(c, finest - halvings) for c in ("y", "x")}
+    return (cells.withColumnRenamed("middle", "inner").withColumns(up).withColumn("middle", _middle(halvings))
+            .withColumn("far", F.col("far") + _straight_m("inner", "middle"))
+            .groupBy(*slot, "y", "x").agg(F.first("middle").alias("middle"), F.max("far").alias("far"), *sums))
+
+
+def cells_in_reach(probes: DataFrame, cands: DataFrame, slot: list[str], first: int, finest: int) -> DataFrame:
+    """For each finest cell of probes (py, px), the cells (y, x) that hold all their nearest documents.
+
+    ``search_m`` is how far these lie at most.  All distances here go through the ground.
     """
-    cell_deg = REFERENCE_LEVEL_M / METRES_PER_DEGREE
-    cells = [*cell_of("lat", "lon", cell_deg), *(["slot"] if "slot" in cands.columns else [])]
-    counts = cands.agg(F.count(F.lit(1)).alias("docs"), F.approx_count_distinct(F.struct(*cells)).alias("cells")).first()
-    per_cell = max(counts["docs"], 1) / max(counts["cells"], 1)
-    return min(max(REFERENCE_LEVEL_M * math.sqrt(hits / per_cell), MIN_LEVEL_M), MAX_FIRST_LEVEL_M)
+    def cells(points: DataFrame, sums: list[Column]) -> DataFrame:
+        far = F.max(_straight_m("place", "middle")).alias("far")
+        return (points.withColumn("middle", _middle(finest)).groupBy(*slot, "y", "x")
+                .agg(F.first("middle").alias("middle"), far, *sums).checkpoint())
+
+    of_docs = [F.sum("open").alias("open"), F.max("reach_m").alias("reach_m")]
+    of_probes = [F.max("wanted").alias("wanted"), F.max("straight_m").alias("straight_m")]
+    docs = cells(cands.withColumn("open", (F.col("reach_m") == float("inf")).cast("long")), of_docs)
+    asking = cells(probes, of_probes)
+    steps = sorted({first, finest, *(h for h in (finest - 1, *range(finest - 2, first, -2)) if h > first)})
+    near, before = None, None
+    for h in steps:
+        there = _coarser(docs, slot, finest, h, of_docs)
+        here = _coarser(asking, slot, finest, h, of_probes).withColumnsRenamed({"y": "py", "x": "px", "far": "pfar", "middle": "pmiddle"})
+        if near is None:
+            few = F.collect_list(F.struct("y", "x", "middle", "far", "open", "reach_m"))
+            pairs = here.join(there, slot) if slot else here.select("*", F.inline(there.agg(few).scalar()))
+        else:
+            up = h - before
+            inner = near.select(*slot, *(F.col(c).alias(f"_{c}") for c in ("py", "px", "y", "x")))
+            here = here.withColumns({"_py": F.shiftright("py", up), "_px": F.shiftright("px", up)})
+            there = there.withColumns({"_y": F.shiftright("y", up), "_x": F.shiftright("x", up)})
+            pairs = inner.join(here, [*slot, "_py", "_px"]).join(there, [*slot, "_y", "_x"])
+        apart, slack = _straight_m("middle", "pmiddle"), F.col("far") + F.col("pfar") + SLACK_M
+        group = Window.partitionBy(*slot, "py", "px")
+        nearest = group.orderBy("most").rowsBetween(Window.unboundedPreceding, 0)
+        near = (pairs.select(*slot, "py", "px", "y", "x", "wanted", "straight_m", "open", "reach_m",
+                             (apart - slack).alias("least"), (apart + slack).alias("most"))
+                .where("least <= straight_m and least < reach_m")
+                .withColumn("seen", F.sum("open").over(nearest))
+                .withColumn("search_m", F.least("straight_m", F.min(F.when(F.col("seen") >= F.col("wanted"), F.col("most"))).over(group)))
+                .where("least <= search_m").select(*slot, "py", "px", "y", "x", "search_m"))
+        before = h
+    return near
 
 
 def search_by_levels(probes: DataFrame, cands: DataFrame, accept: Column | None = None) -> DataFrame:
-    """The nearest documents of every probe, found on growing grid levels.
+    """The nearest documents of every probe, found on ever finer cells.
 
     ``probes``: probe_id, lat, lon, radius_m, hits (non-null, at least 1).  ``cands``:
-    doc_id, lat, lon (non-null).  Ids may be of any type that can be ordered.  ``accept``
-    is a further condition on a pair; it may use distance_m and other columns of both
-    sides.  If documents have a ``slot``, only pairs whose probe holds it in its array
-    ``slots`` are compared.  Returns probe_id, rank (1..), doc_id, distance_m.
+    doc_id, lat, lon (non-null).  Ids may be of any type that can be ordered.  If documents
+    have a ``reach_m``, they match only probes nearer than that.  ``accept`` is a further
+    condition on a pair; it may use distance_m and other columns of both sides.  If documents
+    have a ``slot``, only pairs whose probe holds it in its array ``slots`` are compared.
+    Returns probe_id, rank (1..), doc_id, distance_m.
     """
-    keys = ["cy", "cx"] + (["slot"] if "slot" in cands.columns else [])
-    limits = probes.agg(F.max("hits").alias("k"), F.max("radius_m").alias("r")).first()
-    if limits["k"] is None:
-        schema = StructType([probes.schema["probe_id"], StructField("rank", IntegerType()), cands.schema["doc_id"],
-                             StructField("distance_m", DoubleType())])
-        return probes.sparkSession.createDataFrame([], schema)
-    k = int(limits["k"])
-    max_radius = min(float(limits["r"]), HALF_CIRCUMFERENCE_M)
-    level = _first_level(cands, k)
-    results = []
-    remaining = probes
+    slot = ["slot"] if "slot" in cands.columns else []
+    cands = _real_points(cands)
+    if "reach_m" not in cands.columns:
+        cands = cands.withColumn("reach_m", F.lit(float("inf")))
+    first, finest = _halvings(cands, slot)
+    cell = {"y": _halved("lat", finest), "x": _halved("lon", finest)}
+    cell["place"] = _place(F.col("lat"), F.col("lon"))
+    half_angle = F.least(F.col("radius_m") / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2))
+    cands = cands.withColumns(cell)
+    remaining = _real_points(probes).withColumns(cell).withColumn("straight_m", 2 * EARTH_RADIUS_M * F.sin(half_angle) + SLACK_M)
+    docs = cands.withColumnsRenamed({"lat": "dlat", "lon": "dlon", "place": "dplace"})
+    found = ["probe_id", F.col("rank").cast("int").alias("rank"), "doc_id", "distance_m"]
+    out, more = None, 1
     while True:
-        cell_deg = level / METRES_PER_DEGREE
-        cells = covering_cells(remaining, level, cell_deg)
-        if "slot" in keys:
-            cells = cells.withColumn("slot", F.explode("slots"))
-        docs = cands.withColumns(dict(zip(("cy", "cx"), cell_of("lat", "lon", cell_deg))))
-        pairs = (cells.join(docs.withColumnsRenamed({"lat": "dlat", "lon": "dlon"}), keys)
+        asking = remaining.withColumn("wanted", F.col("hits") * F.lit(more).cast("long"))
+        asking = asking.withColumn("slot", F.explode("slots")) if slot else asking
+        near = cells_in_reach(asking, cands, slot, first, finest)
+        near = near if accept is None else near.checkpoint()
+        asking = asking.withColumnsRenamed({"y": "py", "x": "px"})
+        # Documents travel to the cells of probes, so a probe's pairs arise and are ranked in one place.
+        sent = near.join(docs, [*slot, "y", "x"]).drop("y", "x")
+        pairs = (asking.join(sent, [*slot, "py", "px"])
+                 .where(_straight_m("place", "dplace") <= F.least("search_m", "straight_m"))
                  .withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon"))
-                 .where(F.col("distance_m") <= F.col("search_m")))
+                 .where("distance_m <= radius_m and distance_m < reach_m"))
         if accept is not None:
             pairs = pairs.where(accept)
-        by_probe = Window.partitionBy("probe_id")
-        # Keep each probe's nearest max(hits) pairs: with a literal bound the limit
-        # is also applied per task before the shuffle, so a probe facing a dense
-        # area never ships all its pairs.  Whether a probe has ``hits`` matches is
-        # read from its top rank, over at most max(hits) rows.
-        ranked = (pairs.withColumn("rank", F.row_number().over(by_probe.orderBy("distance_m", "doc_id")))
-                  .where((F.col("rank") <= k) & (F.col("rank") <= F.col("hits")))
-                  .withColumn("top", F.max("rank").over(by_probe))
-                  .select("probe_id", "rank", "doc_id", "distance_m", "top", "hits", "radius_m")
-                  .checkpoint())
-        settled = (F.col("radius_m") <= level) | (F.col("top") >= F.col("hits"))
-        results.append(ranked.where(settled)
-                       .select("probe_id", F.col("rank").cast("int"), "doc_id", "distance_m"))
-        if level >= max_radius:
-            break
-        full = ranked.where((F.col("rank") == 1) & (F.col("top") >= F.col("hits"))).select("probe_id")
-        previous = remaining
-        remaining = (remaining.where(F.col("radius_m") > level)
-                     .join(full, "probe_id", "left_anti").persist())
-        left = remaining.count()
-        if previous is not probes:
-            previous.unpersist()
-        if left == 0:
-            break
-        level *= LEVEL_FACTOR
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        nearest = Window.partitionBy("py", "px", "probe_id").orderBy("distance_m", "doc_id")
+        ranked = pairs.withColumn("rank", F.row_number().over(nearest)).where("rank <= hits")
+        if accept is None:
+            return ranked.select(*found)
+        # Where the condition left too few of the documents that were near enough, more are looked at.
+        ranked = ranked.select(*found, "hits").checkpoint()
+        seen = (asking.join(near.select(*slot, "py", "px", "search_m").distinct(), [*slot, "py", "px"])
+                .where("search_m < straight_m").groupBy("probe_id").agg(F.min("search_m").alias("seen_m")))
+        straight = 2 * EARTH_RADIUS_M * F.sin(F.col("distance_m") / (2 * EARTH_RADIUS_M)) + SLACK_M
+        full = ranked.where("rank = hits").select("probe_id", straight.alias("last_m"))
+        unsettled = seen.join(full, "probe_id", "left").where("last_m is null or last_m > seen_m").select("probe_id").checkpoint()
+        settled = ranked.join(unsettled, "probe_id", "left_anti").drop("hits")
+        out = settled if out is None else out.unionByName(settled)
+        if unsettled.isEmpty():
+            return out
+        remaining = remaining.join(unsettled, "probe_id", "left_semi").checkpoint()
+        more *= 4
 
 
 def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
