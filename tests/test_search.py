@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 import random
 
-from cabflow.functions.geo import EARTH_RADIUS_M, enclosing_box
+import pytest
+
+from cabflow.functions.geo import EARTH_RADIUS_M, HALF_CIRCUMFERENCE_M, enclosing_box
 from cabflow.operators.search import nearest_within_radius, within_radius
 
 
@@ -48,14 +50,15 @@ def test_many_point_search_equals_brute_force(spark):
     assert all(abs(g[3] - e[3]) < 1e-6 for g, e in zip(got, exp))
 
 
-def test_probes_beside_a_crowded_area_meet_only_its_edge(spark, monkeypatch):
+@pytest.mark.parametrize("radius_m,hits", [(16093.44, 3), (HALF_CIRCUMFERENCE_M, 1)])
+def test_probes_beside_a_crowded_area_meet_only_its_edge(spark, monkeypatch, radius_m, hits):
     """Made-up cars fill a square; probes lie a few kilometres west of it, as across a river."""
     from cabflow.operators import search
     sent = []
     monkeypatch.setattr(search, "cells_in_reach", lambda *a, real=search.cells_in_reach: sent.append((real(*a), a[1])) or sent[-1][0])
     rnd = random.Random(6)
     cands = [(f"c{i:05d}", 40.7 + rnd.random() * 0.05, -73.99 + rnd.random() * 0.05) for i in range(6000)]
-    probes = [(i, 40.7 + rnd.random() * 0.05, -74.05 - rnd.random() * 0.01, 16093.44, 3) for i in range(40)]
+    probes = [(i, 40.7 + rnd.random() * 0.05, -74.05 - rnd.random() * 0.01, radius_m, hits) for i in range(40)]
     found = nearest_within_radius(spark.createDataFrame(probes, "probe_id bigint, lat double, lon double, radius_m double, hits int"),
                                   spark.createDataFrame(cands, "doc_id string, lat double, lon double"))
     assert sorted((r.probe_id, r.rank, r.doc_id) for r in found.collect()) == [row[:3] for row in brute_force(probes, cands)]
