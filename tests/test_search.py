@@ -50,7 +50,7 @@ def test_many_point_search_equals_brute_force(spark):
     assert all(abs(g[3] - e[3]) < 1e-6 for g, e in zip(got, exp))
 
 
-@pytest.mark.parametrize("radius_m,hits", [(16093.44, 3), (HALF_CIRCUMFERENCE_M, 1)])
+@pytest.mark.parametrize("radius_m,hits", [(16093.44, 3), (HALF_CIRCUMFERENCE_M, 1), (4000.0, 1)])
 def test_probes_beside_a_crowded_area_meet_only_its_edge(spark, monkeypatch, radius_m, hits):
     """Made-up cars fill a square; probes lie a few kilometres west of it, as across a river."""
     from cabflow.operators import search
