@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import random
 
@@ -66,6 +67,32 @@ def test_probes_beside_a_crowded_area_meet_only_its_edge(spark, monkeypatch, rad
     assert near.join(docs, ["y", "x"]).count() < 40 * 300
 
 
+def test_arriving_requests_beside_a_crowded_area_meet_only_its_edge(spark, scratch, monkeypatch):
+    """Made-up cars fill a square; made-up requests arrive west of it."""
+    from cabflow.operators import search
+    from cabflow.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA
+    from cabflow.streaming.jobs import stream_cars_near_requests
+    met = []
+
+    def watched(*args, real=search.cells_in_reach):
+        near = real(*args).checkpoint()
+        met.append(near.join(args[1], ["y", "x"]).count())
+        return near
+    monkeypatch.setattr(search, "cells_in_reach", watched)
+    rnd, at = random.Random(7), datetime.datetime(2016, 10, 3, 12)
+    cars = [{"topic": "stream_cars", "doc_id": f"c{i:05d}", "version": 1, "doc_type": "car", "timestamp": at,
+             "pick_location": {"lat": 40.7 + rnd.random() * 0.05, "lon": -73.99 + rnd.random() * 0.05}} for i in range(6000)]
+    asked = [{"request_id": i, "requested_at": at, "pickup_latitude": 40.7 + rnd.random() * 0.05,
+              "pickup_longitude": -74.05 - rnd.random() * 0.01, "max_hits": 3} for i in range(40)]
+    spark.createDataFrame(cars, DOCUMENT_SCHEMA).write.parquet(f"{scratch}/trip_documents.parquet")
+    spark.createDataFrame(asked, REQUEST_SCHEMA).coalesce(1).write.parquet(f"{scratch}/ride_requests.parquet")
+    found = stream_cars_near_requests(spark, scratch).collect()
+    probes = [(r["request_id"], r["pickup_latitude"], r["pickup_longitude"], 16093.44, 3) for r in asked]
+    places = [(c["doc_id"], *c["pick_location"].values()) for c in cars]
+    assert sorted((r.request_id, r.rank, r.doc_id) for r in found) == [row[:3] for row in brute_force(probes, places)]
+    assert 0 < sum(met) < 40 * 300
+
+
 def test_many_point_search_plan_has_no_cartesian_product(spark):
     pdf = spark.createDataFrame([(1, 40.7, -73.9, 500.0, 2)], "probe_id bigint, lat double, lon double, radius_m double, hits int")
     cdf = spark.createDataFrame([("a", 40.7, -73.9)], "doc_id string, lat double, lon double")
