@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -128,26 +129,32 @@ def stream_match_live_cars(spark: SparkSession, folder: str, trigger: str = AVAI
 
 
 CELL_KEYS = ["topic", "hour", "cell_y", "cell_x"]
-VERSION_SCHEMA = "version bigint, topic string, hour bigint, cell_y int, cell_x int, trip_distance double"
 CHANGE_SCHEMA = "topic string, hour bigint, cell_y int, cell_x int, documents bigint, distance_count bigint, distance_sum double"
+CHANGE_COLUMNS = [*CELL_KEYS, "documents", "distance_count", "distance_sum"]
+VERSION_COLUMNS = ["doc_id", "version", *CELL_KEYS, "trip_distance"]
+#: Documents share this many entries of the state, as each entry costs far more than a document in it.
+STATE_ENTRIES = 1024
 HOUR_MICROS = 3_600_000_000
 
 
-def replace_version(key: tuple, writes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newest write of one document changes: its former place loses it, its new place gains it."""
-    old = state.get if state.exists else None
-    newest = old
-    for frame in writes:
-        row = frame.loc[frame["version"].idxmax(), VERSION_SCHEMA.replace(",", "").split()[::2]]
-        row = tuple(None if pd.isna(v) else v for v in row)
-        if newest is None or row[0] > newest[0]:
-            newest = row
-    if newest is old:
+def replace_versions(key: tuple, writes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the newest writes of some documents change: their former places lose them, their new places gain them."""
+    frames = [frame[VERSION_COLUMNS] for frame in writes]
+    old = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else frames[0].head(0)
+    rows = pd.concat([old, *frames], ignore_index=True) if len(old) else pd.concat(frames, ignore_index=True)
+    newest = rows.sort_values("version", ascending=False, kind="stable").drop_duplicates("doc_id")
+    gained = newest[newest.index >= len(old)]
+    if gained.empty:
         return
-    state.update(newest)
-    rows = [(*v[1:5], sign, sign * (v[5] is not None), sign * (v[5] or 0.0)) for v, sign in ((old, -1), (newest, 1)) if v]
-    frame = pd.DataFrame(rows, columns=CHANGE_SCHEMA.replace(",", "").split()[::2])
-    yield frame.astype({"cell_y": "Int32", "cell_x": "Int32"})
+    table, sink = pa.Table.from_pandas(newest, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+    lost = old[old["doc_id"].isin(gained["doc_id"])]
+    changes = pd.concat([lost.assign(documents=-1), gained.assign(documents=1)]) if len(lost) else gained.assign(documents=1)
+    changes["distance_count"] = changes["documents"] * changes["trip_distance"].notna()
+    changes["distance_sum"] = changes["documents"] * changes["trip_distance"].astype(float).fillna(0.0)
+    yield changes[CHANGE_COLUMNS].astype({"hour": "Int64", "cell_y": "Int32", "cell_x": "Int32"})
 
 
 def _totals(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
@@ -167,15 +174,16 @@ def _totals(spark: SparkSession, table: str, upto: int | None = None) -> DataFra
 def stream_dashboard_totals(spark: SparkSession, folder: str, trigger: str = AVAILABLE_NOW) -> DataFrame:
     """Current documents and distance per table, hour and pickup cell, kept right from changes alone.
 
-    Spark's state holds the current version of each document, so a batch touches only the
-    documents that it writes, and the totals are never recounted.
+    Spark's state holds the current version of each document, a group of documents per entry,
+    so a batch touches only the groups that it writes to, and the totals are never recounted.
     """
     out = job_dir(spark, "stream_dashboard_totals", folder)
     writes = table_stream(spark, folder, "trip_documents", DOCUMENT_SCHEMA).select(
         "doc_id", "version", "topic", F.floor(epoch_micros("timestamp") / F.lit(HOUR_MICROS)).alias("hour"),
-        grid_cell("pick_location.lat").alias("cell_y"), grid_cell("pick_location.lon").alias("cell_x"), "trip_distance")
-    changes = writes.groupBy("doc_id").applyInPandasWithState(
-        replace_version, CHANGE_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        grid_cell("pick_location.lat").alias("cell_y"), grid_cell("pick_location.lon").alias("cell_x"), "trip_distance",
+        F.pmod(F.xxhash64("doc_id"), F.lit(STATE_ENTRIES)).alias("entry"))
+    changes = writes.groupBy("entry").applyInPandasWithState(
+        replace_versions, CHANGE_SCHEMA, "versions binary", "append", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         sums = [F.sum(c).alias(c) for c in ("documents", "distance_count", "distance_sum")]

@@ -8,6 +8,7 @@ import random
 
 
 from cabflow.schemas import DOCUMENT_SCHEMA, ENVELOPE_SCHEMA, REQUEST_SCHEMA
+from cabflow.session import job_dir
 from cabflow.streaming import live, runner
 from test_search import haversine
 
@@ -89,6 +90,18 @@ def test_totals_equal_a_recount_after_every_batch(spark, small, scratch):
             assert sum(r.distance_count for r in totals if r.topic == topic) == sum(r[6] is not None for r in mine)
 
 
+def test_documents_share_entries_of_the_state(spark, scratch):
+    """An entry costs far more than a document, so their number does not grow with the documents (made up here)."""
+    docs = [{"topic": "stream_cars", "doc_id": f"c{i}", "version": 1, "doc_type": "car", "timestamp": T0,
+             "pick_location": {"lat": None, "lon": -73.9}, "trip_distance": None if i % 2 else 1.5} for i in range(3000)]
+    docs += [dict(d, version=2, topic="stream_users", trip_distance=2.0) for d in docs[:10]]
+    spark.createDataFrame(docs, DOCUMENT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/trip_documents.parquet")
+    totals = {r.topic: (r.cell_y, r.documents, r.distance_count, r.distance_sum) for r in live.stream_dashboard_totals(spark, scratch).collect()}
+    assert totals == {"stream_cars": (None, 2990, 1495, 2242.5), "stream_users": (None, 10, 10, 20.0)}
+    state = spark.read.format("statestore").load(f"{job_dir(spark, 'stream_dashboard_totals', scratch)}/checkpoint")
+    assert 0 < state.count() <= live.STATE_ENTRIES < 3000
+
+
 def test_a_late_event_joins_two_spells(spark, scratch):
     def event(i, minute):
         at = T0 + dt.timedelta(minutes=minute)
