@@ -48,6 +48,22 @@ def test_assignment_equals_taking_pairs_in_order(spark, n_cars, spread):
     assert all(abs(a - b) < 1e-3 for a, b in zip(sorted(r.distance_m for r in got), sorted(want)))
 
 
+def test_few_requests_are_left_to_ask_and_be_refused(spark, monkeypatch):
+    """Rounds of asking keep all known pairs, so nearly all requests must be settled before them."""
+    from cabflow.operators import dispatch
+    left = []
+    monkeypatch.setattr(dispatch, "_flows", lambda asking, free, real=dispatch._flows: left.append(asking.count()) or real(asking, free))
+    rnd = random.Random(4)
+    requests = [(i, *somewhere(rnd, 0.1), rnd.choice([400.0, 3000.0])) for i in range(800)]
+    cars = [(f"c{i:04d}", *somewhere(rnd, 0.1)) for i in range(1200)]
+    got = assign_nearest_first(spark.createDataFrame(requests, "request_id bigint, lat double, lon double, radius_m double"),
+                               spark.createDataFrame(cars, "doc_id string, lat double, lon double")).collect()
+    want = greedy(requests, cars)
+    assert len(got) == len(want)
+    assert all(abs(a - b) < 1e-3 for a, b in zip(sorted(r.distance_m for r in got), sorted(want)))
+    assert left[0] < 200
+
+
 def test_partners_equal_all_pairs(spark):
     rnd = random.Random(8)
     start = datetime.datetime(2016, 10, 3, 23, 30)
