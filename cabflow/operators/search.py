@@ -12,26 +12,31 @@ search within a radius that never emits all pairs:
   first (a salted two-step top-k) keeps a taxi stand holding a third of all cars
   from multiplying into every nearby probe.
 * Probes at the same point are searched once.
-* Nearby probes find together, on ever finer cells, which documents can be among their
-  nearest.  Per cell of probes, the numbers of documents in the cells around it bound how
-  far its nearest ones are, and cells further away are dropped.  So what is compared
-  follows the number of probes and answers, wherever documents are dense, sparse or absent.
+* Documents are divided into tiles of about equally many.  Each probe visits only the tiles
+  that can hold its nearest documents, so a document is sent to one place, and a probe to few.
+
+Where pairs must meet further conditions, nearby probes find together, on ever finer cells,
+which documents can be among their nearest.  Per cell of probes, the numbers of documents in
+the cells around it bound how far its nearest ones are, and cells further away are dropped.
+So what is compared follows the number of probes and answers, wherever documents are dense,
+sparse or absent.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cabflow.functions.geo import EARTH_RADIUS_M, box_filter, enclosing_box, haversine_m
+from cabflow.operators.tiles import SLACK_M, Tiles, divide, nearest_pairs, places
 
 #: The finest cells are 180 degrees halved this often at most, and hold on average no more documents than this.
 MAX_HALVINGS, CELL_DOCS = 26, 8
 #: The search starts on cells of which documents fill at most this many.
 FIRST_CELLS = 16
-#: Room for rounding in distances through the ground.
-SLACK_M = 1e-3
 #: Salt buckets used when reducing documents that share a point.
 POINT_SALTS = 16
 
@@ -179,7 +184,7 @@ def _coarser(cells: DataFrame, slot: list[str], finest: int, halvings: int, sums
             .groupBy(*slot, "y", "x").agg(F.first("middle").alias("middle"), F.max("far").alias("far"), *sums))
 
 
-def cells_in_reach(probes: DataFrame, cands: DataFrame, slot: list[str], first: int, finest: int) -> DataFrame:
+def nearest_cells(probes: DataFrame, cands: DataFrame, slot: list[str], first: int, finest: int) -> DataFrame:
     """For each finest cell of probes (py, px), the cells (y, x) that hold all their nearest documents.
 
     ``search_m`` is how far these lie at most.  All distances here go through the ground.
@@ -246,7 +251,7 @@ def search_by_levels(probes: DataFrame, cands: DataFrame, accept: Column | None
     while True:
         asking = remaining.withColumn("wanted", F.col("hits") * F.lit(more).cast("long"))
         asking = asking.withColumn("slot", F.explode("slots")) if slot else asking
-        near = cells_in_reach(asking, cands, slot, first, finest)
+        near = nearest_cells(asking, cands, slot, first, finest)
         near = near if accept is None else near.checkpoint()
         asking = asking.withColumnsRenamed({"y": "py", "x": "px"})
         # Documents travel to the cells of probes, so a probe's pairs arise and are ranked in one place.
@@ -276,6 +281,50 @@ def search_by_levels(probes: DataFrame, cands: DataFrame, accept: Column | None
         more *= 4
 
 
+def cells_in_reach(points: DataFrame, docs: DataFrame, tiles: Tiles) -> DataFrame:
+    """Each of ``points`` (lat, lon, radius_m, hits) with every tile (y, x) of ``docs`` that may hold its nearest ones.
+
+    ``search_m`` is how far these lie at most, through the ground.
+    """
+    def visit(batches):
+        for batch in batches:
+            for at in range(0, len(batch) if len(tiles.y) else 0, 1024):
+                part = batch.slice(at, 1024)
+                lat, lon, radius_m, hits = (part.column(c).to_numpy(zero_copy_only=False) for c in ("lat", "lon", "radius_m", "hits"))
+                straight_m = 2 * EARTH_RADIUS_M * np.sin(np.minimum(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2)) + SLACK_M
+                row, tile, search_m = tiles.visits(places(lat, lon), straight_m, hits)
+                yield pa.RecordBatch.from_pydict({"y": tiles.y[tile], "x": tiles.x[tile], "lat": lat[row], "lon": lon[row],
+                                                  "radius_m": radius_m[row], "hits": hits[row], "search_m": search_m[row]})
+
+    return points.select("lat", "lon", "radius_m", "hits").mapInArrow(
+        visit, "y int, x int, lat double, lon double, radius_m double, hits int, search_m double")
+
+
+def search_by_tiles(points: DataFrame, cands: DataFrame) -> DataFrame:
+    """The nearest documents of every point, found tile by tile.
+
+    ``points``: lat, lon, radius_m, hits, each point once.  ``cands``: doc_id, lat, lon.
+    Returns lat, lon, rank (1..), doc_id, distance_m.
+    """
+    docs, tiles = divide(_real_points(cands).withColumn("place", _place(F.col("lat"), F.col("lon"))))
+    near = cells_in_reach(_real_points(points), docs, tiles)
+
+    def compare(probes: pa.Table, there: pa.Table) -> pa.Table:
+        one, other = nearest_pairs(probes, there)
+        found, there = probes.select(["lat", "lon", "radius_m", "hits"]).take(one), there.take(other)
+        for name, column in (("doc_id", "doc_id"), ("dlat", "lat"), ("dlon", "lon")):
+            found = found.append_column(name, there.column(column))
+        return found
+
+    kind = cands.schema["doc_id"].dataType.simpleString()
+    pairs = near.groupBy("y", "x").cogroup(docs.groupBy("y", "x")).applyInArrow(
+        compare, f"lat double, lon double, radius_m double, hits int, doc_id {kind}, dlat double, dlon double")
+    nearest = Window.partitionBy("lat", "lon").orderBy("distance_m", "doc_id")
+    return (pairs.withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon")).where("distance_m <= radius_m")
+            .select("lat", "lon", "hits", "doc_id", "distance_m")
+            .withColumn("rank", F.row_number().over(nearest).cast("int")).where("rank <= hits").drop("hits"))
+
+
 def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     """Exact per-probe nearest documents within each probe's own radius.
 
@@ -287,9 +336,9 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     probes = (probes.select("probe_id", F.struct("lat", "lon").alias("point"), F.col("radius_m").cast("double"),
                             F.col("hits").cast("int")).where(F.col("hits") > 0).checkpoint())
     points = (probes.groupBy("point").agg(F.max("radius_m").alias("radius_m"), F.max("hits").alias("hits"))
-              .select(F.col("point").alias("probe_id"), "point.lat", "point.lon", "radius_m", "hits").checkpoint())
+              .select("point.lat", "point.lon", "radius_m", "hits").checkpoint())
     most = points.agg(F.max("hits")).first()[0] or 1
     cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), int(most)).checkpoint()
-    found = search_by_levels(points, cands).withColumnRenamed("probe_id", "point")
+    found = search_by_tiles(points, cands).withColumn("point", F.struct("lat", "lon")).drop("lat", "lon")
     return (probes.join(found, "point").where((F.col("rank") <= F.col("hits")) & (F.col("distance_m") <= F.col("radius_m")))
             .select("probe_id", "rank", "doc_id", "distance_m"))

@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.functions.geo import EARTH_RADIUS_M, HALF_CIRCUMFERENCE_M, enclosing_box
 from cabflow.operators.search import nearest_within_radius, within_radius
@@ -93,6 +94,36 @@ def test_arriving_requests_beside_a_crowded_area_meet_only_its_edge(spark, scrat
     assert 0 < sum(met) < 40 * 300
 
 
+def crowded_tables(spark, folder):
+    """Made-up cars and requests that fill the same square."""
+    from cabflow.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA
+    at = F.lit(datetime.datetime(2016, 10, 3, 12)).cast("timestamp_ntz")
+    lat, lon = 40.7 + F.rand(1) * 0.05, -73.99 + F.rand(2) * 0.05
+    car = {"topic": F.lit("stream_cars"), "doc_id": F.concat(F.lit("c"), "id"), "version": F.lit(1), "doc_type": F.lit("car"),
+           "timestamp": at, "pick_location": F.struct(lat.alias("lat"), lon.alias("lon"))}
+    request = {"request_id": F.col("id"), "requested_at": at, "pickup_latitude": 40.7 + F.rand(3) * 0.05,
+               "pickup_longitude": -73.99 + F.rand(4) * 0.05, "search_radius": F.lit("100m")}
+    for name, rows, schema, values in (("trip_documents", 20000, DOCUMENT_SCHEMA, car), ("ride_requests", 8000, REQUEST_SCHEMA, request)):
+        (spark.range(rows).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
+         .coalesce(1).write.parquet(f"{folder}/{name}.parquet"))
+
+
+def written_mb(spark, job, folder):
+    """MB that the tasks of a job leave on local disks."""
+    def on_disk():
+        files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(i).length() for i in range(files.size())) / 1e6
+    before = on_disk()
+    job(spark, folder).write.format("noop").mode("overwrite").save()
+    return on_disk() - before
+
+
+def test_nearest_cars_are_found_with_little_disk(spark, scratch):
+    from cabflow.plans.requests import nearest_car_per_request
+    crowded_tables(spark, scratch)
+    assert written_mb(spark, nearest_car_per_request, scratch) < 10
+
+
 def test_many_point_search_plan_has_no_cartesian_product(spark):
     pdf = spark.createDataFrame([(1, 40.7, -73.9, 500.0, 2)], "probe_id bigint, lat double, lon double, radius_m double, hits int")
     cdf = spark.createDataFrame([("a", 40.7, -73.9)], "doc_id string, lat double, lon double")
