@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import random
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,20 +103,30 @@ def crowded_tables(spark, folder):
     car = {"topic": F.lit("stream_cars"), "doc_id": F.concat(F.lit("c"), "id"), "version": F.lit(1), "doc_type": F.lit("car"),
            "timestamp": at, "pick_location": F.struct(lat.alias("lat"), lon.alias("lon"))}
     request = {"request_id": F.col("id"), "requested_at": at, "pickup_latitude": 40.7 + F.rand(3) * 0.05,
-               "pickup_longitude": -73.99 + F.rand(4) * 0.05, "search_radius": F.lit("100m")}
+               "pickup_longitude": -73.99 + F.rand(4) * 0.05, "search_radius": F.lit("10 miles")}
     for name, rows, schema, values in (("trip_documents", 20000, DOCUMENT_SCHEMA, car), ("ride_requests", 8000, REQUEST_SCHEMA, request)):
         (spark.range(rows).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
          .coalesce(1).write.parquet(f"{folder}/{name}.parquet"))
 
 
 def written_mb(spark, job, folder):
-    """MB that the tasks of a job leave on local disks."""
+    """MB that the tasks of a job hold on local disks at most."""
     def on_disk():
         files = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
         return sum(files.apply(i).length() for i in range(files.size())) / 1e6
-    before = on_disk()
-    job(spark, folder).write.format("noop").mode("overwrite").save()
-    return on_disk() - before
+
+    def watch():
+        while not done.wait(0.2):
+            seen.append(on_disk())
+    seen, done = [on_disk()], threading.Event()
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        job(spark, folder).write.format("noop").mode("overwrite").save()
+    finally:
+        done.set()
+        watcher.join()
+    return max(*seen, on_disk()) - seen[0]
 
 
 def test_nearest_cars_are_found_with_little_disk(spark, scratch):
@@ -124,6 +135,12 @@ def test_nearest_cars_are_found_with_little_disk(spark, scratch):
     assert written_mb(spark, nearest_car_per_request, scratch) < 10
 
 
+def test_unserved_requests_are_found_with_little_disk(spark, scratch):
+    from cabflow.plans.requests import unserved_requests
+    crowded_tables(spark, scratch)
+    assert written_mb(spark, unserved_requests, scratch) < 10
+
+
 def test_many_point_search_plan_has_no_cartesian_product(spark):
     pdf = spark.createDataFrame([(1, 40.7, -73.9, 500.0, 2)], "probe_id bigint, lat double, lon double, radius_m double, hits int")
     cdf = spark.createDataFrame([("a", 40.7, -73.9)], "doc_id string, lat double, lon double")
