@@ -141,6 +141,12 @@ def test_unserved_requests_are_found_with_little_disk(spark, scratch):
     assert written_mb(spark, unserved_requests, scratch) < 10
 
 
+def test_arriving_requests_are_answered_with_little_disk(spark, scratch):
+    from cabflow.streaming.jobs import stream_cars_near_requests
+    crowded_tables(spark, scratch)
+    assert written_mb(spark, stream_cars_near_requests, scratch) < 10
+
+
 def test_many_point_search_plan_has_no_cartesian_product(spark):
     pdf = spark.createDataFrame([(1, 40.7, -73.9, 500.0, 2)], "probe_id bigint, lat double, lon double, radius_m double, hits int")
     cdf = spark.createDataFrame([("a", 40.7, -73.9)], "doc_id string, lat double, lon double")
