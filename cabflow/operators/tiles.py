@@ -101,7 +101,7 @@ def divide(docs: DataFrame) -> tuple[DataFrame, Tiles]:
     place = (cells["cell"].to_numpy(np.int64) // strips) % TILE * TILE + (cells["cell"].to_numpy(np.int64) % strips) % TILE
     landmarks[at, place] = cells[["a", "b", "c"]].to_numpy(float)
     tiled = docs.withColumns({"y": F.floor(F.col("cell") / strips / TILE).cast("int"),
-                              "x": F.floor(F.col("cell") % strips / TILE).cast("int")}).drop("cell", "place")
+                              "x": F.floor(F.col("cell") % strips / TILE).cast("int")}).drop("cell", "place").checkpoint()
     return tiled, Tiles((tile // STRIPS).astype(np.int32), (tile % STRIPS).astype(np.int32), low, high, landmarks)
 
 
