@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cabflow.functions.geo import EARTH_RADIUS_M, box_filter, enclosing_box, haversine_m
-from cabflow.operators.tiles import SLACK_M, Tiles, divide, nearest_pairs, places
+from cabflow.operators.tiles import SLACK_M, Tiles, divide, nearest_pairs, place_of, places
 
 #: The finest cells are 180 degrees halved this often at most, and hold on average no more documents than this.
 MAX_HALVINGS, CELL_DOCS = 26, 8
@@ -70,19 +70,21 @@ def nearest_k(matches: DataFrame, hits: int, id_col: str = "doc_id") -> DataFram
                       total.cast("bigint").alias("matches"))
 
 
-def reduce_shared_points(cands: DataFrame, keep: int, salts: int = POINT_SALTS) -> DataFrame:
+def reduce_shared_points(cands: DataFrame, keep: int) -> DataFrame:
     """Keep at most ``keep`` documents per exact point: the smallest ids.
 
-    A first top-k runs per (point, salt) so a point holding a large share of all
-    documents is split across tasks; the second runs on at most keep x salts rows
-    per point.
+    Tasks drop the others before the shuffle, so a point holding a large share of all
+    documents sends at most ``keep`` rows per task.  Where more are kept than Spark limits
+    in tasks, a first round on parts of each point does the same.
     """
-    salted = cands.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-    first = Window.partitionBy("lat", "lon", "_salt").orderBy("doc_id")
-    step1 = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= keep)
-    second = Window.partitionBy("lat", "lon").orderBy("doc_id")
-    step2 = step1.withColumn("_r", F.row_number().over(second)).where(F.col("_r") <= keep)
-    return step2.drop("_salt", "_r")
+    rounds = [["lat", "lon"]]
+    if keep >= int(cands.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        cands = cands.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(POINT_SALTS)))
+        rounds.insert(0, ["lat", "lon", "_salt"])
+    for keys in rounds:
+        smallest = Window.partitionBy(*keys).orderBy("doc_id")
+        cands = cands.withColumn("_r", F.row_number().over(smallest)).where(F.col("_r") <= keep)
+    return cands.drop("_salt", "_r")
 
 
 def _row_width(cy: Column, cell_deg: float) -> Column:
@@ -145,15 +147,8 @@ def _halved(degrees: str, halvings: int) -> Column:
     return F.floor(F.col(degrees) / 180 * F.lit(float(1 << halvings)))
 
 
-def _place(lat: Column, lon: Column) -> Column:
-    """A point in space, in metres from the middle of the Earth; distances through the ground cost no trigonometry."""
-    lat, lon = F.radians(lat), F.radians(lon)
-    return F.struct(*((EARTH_RADIUS_M * c).alias(n) for n, c in (
-        ("a", F.cos(lat) * F.cos(lon)), ("b", F.cos(lat) * F.sin(lon)), ("c", F.sin(lat)))))
-
-
 def _middle(halvings: int, y: str = "y", x: str = "x") -> Column:
-    return _place(*((F.col(c) + 0.5) * (180 / (1 << halvings)) for c in (y, x)))
+    return place_of(*((F.col(c) + 0.5) * (180 / (1 << halvings)) for c in (y, x)))
 
 
 def _straight_m(one: str, other: str) -> Column:
@@ -241,7 +236,7 @@ def search_by_levels(probes: DataFrame, cands: DataFrame, accept: Column | None
         cands = cands.withColumn("reach_m", F.lit(float("inf")))
     first, finest = _halvings(cands, slot)
     cell = {"y": _halved("lat", finest), "x": _halved("lon", finest)}
-    cell["place"] = _place(F.col("lat"), F.col("lon"))
+    cell["place"] = place_of(F.col("lat"), F.col("lon"))
     half_angle = F.least(F.col("radius_m") / (2 * EARTH_RADIUS_M), F.lit(math.pi / 2))
     cands = cands.withColumns(cell)
     remaining = _real_points(probes).withColumns(cell).withColumn("straight_m", 2 * EARTH_RADIUS_M * F.sin(half_angle) + SLACK_M)
@@ -294,37 +289,49 @@ def cells_in_reach(points: DataFrame, docs: DataFrame, tiles: Tiles) -> DataFram
                 straight_m = 2 * EARTH_RADIUS_M * np.sin(np.minimum(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2)) + SLACK_M
                 row, tile, search_m = tiles.visits(places(lat, lon), straight_m, hits)
                 yield pa.RecordBatch.from_pydict({"y": tiles.y[tile], "x": tiles.x[tile], "lat": lat[row], "lon": lon[row],
-                                                  "radius_m": radius_m[row], "hits": hits[row], "search_m": search_m[row]})
+                                                  "hits": hits[row], "search_m": search_m[row]})
 
     return points.select("lat", "lon", "radius_m", "hits").mapInArrow(
-        visit, "y int, x int, lat double, lon double, radius_m double, hits int, search_m double")
+        visit, "y int, x int, lat double, lon double, hits int, search_m double")
 
 
 def search_by_tiles(points: DataFrame, cands: DataFrame) -> DataFrame:
     """The nearest documents of every point, found tile by tile.
 
     ``points``: lat, lon, radius_m, hits, each point once.  ``cands``: doc_id, lat, lon.
-    Returns lat, lon, rank (1..), doc_id, distance_m.
+    Returns lat, lon, rank (1..), doc_id, distance_m; the last ones may lie beyond the radius by a rounding error.
     """
-    docs, tiles = divide(_real_points(cands).withColumn("place", _place(F.col("lat"), F.col("lon"))))
+    docs, tiles = divide(_real_points(cands))
     near = cells_in_reach(_real_points(points), docs, tiles)
 
     def compare(probes: pa.Table, there: pa.Table) -> pa.Table:
         one, other = nearest_pairs(probes, there)
-        found, there = probes.select(["lat", "lon", "radius_m", "hits"]).take(one), there.take(other)
+        found, there = probes.select(["lat", "lon", "hits"]).take(one), there.take(other)
         for name, column in (("doc_id", "doc_id"), ("dlat", "lat"), ("dlon", "lon")):
             found = found.append_column(name, there.column(column))
         return found
 
     kind = cands.schema["doc_id"].dataType.simpleString()
     pairs = near.groupBy("y", "x").cogroup(docs.groupBy("y", "x")).applyInArrow(
-        compare, f"lat double, lon double, radius_m double, hits int, doc_id {kind}, dlat double, dlon double")
+        compare, f"lat double, lon double, hits int, doc_id {kind}, dlat double, dlon double")
     nearest = Window.partitionBy("lat", "lon").orderBy("distance_m", "doc_id")
-    return (pairs.withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon")).where("distance_m <= radius_m")
+    return (pairs.withColumn("distance_m", haversine_m("lat", "lon", "dlat", "dlon"))
             .select("lat", "lon", "hits", "doc_id", "distance_m")
             .withColumn("rank", F.row_number().over(nearest).cast("int")).where("rank <= hits").drop("hits"))
 
 
+def _search_points(probes: DataFrame, cands: DataFrame) -> DataFrame:
+    """The nearest documents of each point of ``probes`` (point, radius_m, hits), for the largest radius and limit there.
+
+    Returns point, rank (1..), doc_id, distance_m.
+    """
+    points = (probes.groupBy("point").agg(F.max("radius_m").alias("radius_m"), F.max("hits").alias("hits"))
+              .select("point.lat", "point.lon", "radius_m", "hits"))
+    most = probes.agg(F.max("hits")).first()[0] or 1
+    cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), int(most)).checkpoint()
+    return search_by_tiles(points, cands).withColumn("point", F.struct("lat", "lon")).drop("lat", "lon")
+
+
 def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     """Exact per-probe nearest documents within each probe's own radius.
 
@@ -335,10 +342,15 @@ def nearest_within_radius(probes: DataFrame, cands: DataFrame) -> DataFrame:
     """
     probes = (probes.select("probe_id", F.struct("lat", "lon").alias("point"), F.col("radius_m").cast("double"),
                             F.col("hits").cast("int")).where(F.col("hits") > 0).checkpoint())
-    points = (probes.groupBy("point").agg(F.max("radius_m").alias("radius_m"), F.max("hits").alias("hits"))
-              .select("point.lat", "point.lon", "radius_m", "hits").checkpoint())
-    most = points.agg(F.max("hits")).first()[0] or 1
-    cands = reduce_shared_points(cands.select("doc_id", "lat", "lon"), int(most)).checkpoint()
-    found = search_by_tiles(points, cands).withColumn("point", F.struct("lat", "lon")).drop("lat", "lon")
-    return (probes.join(found, "point").where((F.col("rank") <= F.col("hits")) & (F.col("distance_m") <= F.col("radius_m")))
+    found = _search_points(probes, cands)
+    return (probes.join(found, "point").where((F.col("rank") <= F.col("hits")) & (found.distance_m <= probes.radius_m))
             .select("probe_id", "rank", "doc_id", "distance_m"))
+
+
+def without_match(probes: DataFrame, cands: DataFrame) -> DataFrame:
+    """The ``probes`` for which ``nearest_within_radius`` finds nothing, with all their columns but lat and lon."""
+    probes = probes.withColumn("point", F.struct("lat", "lon")).drop("lat", "lon").checkpoint()
+    asking = probes.where("hits > 0").select("point", "radius_m", F.lit(1).alias("hits"))
+    nearest = _search_points(asking, cands).select(F.col("point").alias("_point"), "distance_m")
+    matched = (F.col("point") == F.col("_point")) & (F.col("distance_m") <= F.col("radius_m")) & (F.col("hits") > 0)
+    return probes.join(nearest, matched, "left_anti").drop("point")

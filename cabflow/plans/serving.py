@@ -30,13 +30,15 @@ def hour_start(c: str):
                                 F.lit(0), F.lit(0))
 
 
-def current(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+def current(spark: SparkSession, folder: str, topic: str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Current documents of the write log, optionally of one serving table.
 
+    With ``columns``, documents have only these besides topic, doc_id and version, and only they are shuffled.
     The log is refreshed first, so writes that landed since it was last read are seen.
     """
     spark.catalog.refreshByPath(table_path(folder, "trip_documents"))
-    docs = D.current_documents(trip_documents(spark, folder))
+    log = trip_documents(spark, folder)
+    docs = D.current_documents(log if columns is None else log.select("topic", "doc_id", "version", *columns))
     return docs.where(F.col("topic") == topic) if topic else docs
 
 

@@ -95,6 +95,18 @@ def test_arriving_requests_beside_a_crowded_area_meet_only_its_edge(spark, scrat
     assert 0 < sum(met) < 40 * 300
 
 
+def test_a_probe_among_documents_visits_few_tiles(spark, monkeypatch):
+    """Made-up cars and probes fill the same square."""
+    from cabflow.operators import search
+    sent = []
+    monkeypatch.setattr(search, "cells_in_reach", lambda *a, real=search.cells_in_reach: sent.append(real(*a)) or sent[-1])
+    place = [(40.7 + F.rand(seed) * 0.05).alias("lat") for seed in (1, 2)], [(-73.99 + F.rand(seed) * 0.05).alias("lon") for seed in (3, 4)]
+    cands = spark.range(20000).select(F.concat(F.lit("c"), "id").alias("doc_id"), place[0][0], place[1][0])
+    probes = spark.range(2000).select(F.col("id").alias("probe_id"), place[0][1], place[1][1], F.lit(16093.44).alias("radius_m"), F.lit(1).alias("hits"))
+    assert nearest_within_radius(probes, cands).count() == 2000
+    assert sent[0].count() < 2 * 2000
+
+
 def crowded_tables(spark, folder):
     """Made-up cars and requests that fill the same square."""
     from cabflow.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA
