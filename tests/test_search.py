@@ -107,6 +107,14 @@ def test_a_probe_among_documents_visits_few_tiles(spark, monkeypatch):
     assert sent[0].count() < 2 * 2000
 
 
+def test_a_stream_keeps_only_the_places_of_cars(spark, scratch):
+    from cabflow.session import job_dir
+    from cabflow.streaming.jobs import stream_cars_near_requests
+    crowded_tables(spark, scratch)
+    stream_cars_near_requests(spark, scratch)
+    assert spark.read.parquet(f"{job_dir(spark, 'stream_cars_near_requests', scratch)}/cars").columns == ["doc_id", "pick_location"]
+
+
 def crowded_tables(spark, folder):
     """Made-up cars and requests that fill the same square."""
     from cabflow.schemas import DOCUMENT_SCHEMA, REQUEST_SCHEMA
